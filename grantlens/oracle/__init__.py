@@ -1,0 +1,17 @@
+"""Reference SQL (DuckDB dialect) that states what some queries return.
+
+Each ``.sql`` file in this folder is named for the query it checks and runs over
+the input tables registered as views under their own names.  Tests compare the
+Spark result with it.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+
+def oracle_queries() -> dict[str, str]:
+    """Map of query name to its reference SQL text."""
+    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
