@@ -194,23 +194,41 @@ class Access:
         return (base.unionByName(extra).join(names, ["cluster_id", "principal_oid"], "inner")
                 .select("request_id", "cluster_id", "db_name", "role_name", "principal").distinct())
 
+    @cached_property
+    def objects(self) -> DataFrame:
+        """Objects of every scoped database (once per database, not per request)."""
+        dbs = self.scope.select("cluster_id", "db_name").distinct()
+        return object_acls(self.cat).join(dbs, ["cluster_id", "db_name"], "left_semi")
+
+    @cached_property
+    def grants(self) -> DataFrame:
+        """Distinct grants in force on the scoped databases' objects, defaults filled in.
+
+        Shared by every privilege result of an audit, so it is computed once and
+        checkpointed (the plans that use it stay small, and a lost executor does
+        not recompute ACL parsing).
+        """
+        cols = ["cluster_id", "db_name", "object_type", "object_oid", "schema_oid", "kind", "grantee",
+                "privilege"]
+        return privilege_grants(self.objects, self.cat.roles).select(*cols).distinct().checkpoint()
+
     def scoped_objects(self) -> DataFrame:
         """Every object of every scoped database, per request."""
         return self.scope.select("request_id", "cluster_id", "db_name").join(
-            object_acls(self.cat), ["cluster_id", "db_name"], "inner")
+            self.objects, ["cluster_id", "db_name"], "inner")
 
     def holdings(self, objects: DataFrame, with_via: bool = True, superusers: bool = True) -> DataFrame:
         """(request_id, cluster_id, db_name, role_name, object_type, object_oid, privilege, via).
 
-        ``objects`` has request_id plus the columns of :func:`object_acls`.  ``via``
-        names the principal the privilege comes through: the role itself, another
-        inherited role, PUBLIC, or one of the built-in data roles.  Superuser rows
-        (via null) are added when ``superusers`` is set.
+        ``objects`` has request_id, cluster_id, db_name, object_type, object_oid
+        and kind.  ``via`` names the principal the privilege comes through: the
+        role itself, another inherited role, PUBLIC, or one of the built-in data
+        roles.  Superuser rows (via null) are added when ``superusers`` is set.
         """
         key = ["request_id", "cluster_id", "db_name"]
-        objs = objects.select(*key, "object_type", "object_oid", "kind", "owner_oid", "acl")
-        grants = privilege_grants(objs, self.cat.roles).select(
-            *key, "object_type", "object_oid", "grantee", "privilege")
+        objs = objects.select(*key, "object_type", "object_oid", "kind")
+        grants = objs.join(self.grants.drop("schema_oid", "kind"),
+                           ["cluster_id", "db_name", "object_type", "object_oid"], "inner")
         direct = (grants.filter(F.col("grantee") != PUBLIC)
                   .join(self.principals.withColumnRenamed("principal", "grantee"), key + ["grantee"], "inner")
                   .select(*key, "role_name", "object_type", "object_oid", "privilege",
@@ -220,17 +238,19 @@ class Access:
                   .select(*key, "role_name", "object_type", "object_oid", "privilege",
                           F.lit(PUBLIC).alias("via")))
         rel_or_schema = objs.filter(F.col("object_type").isin("relation", "schema"))
+        is_schema = F.col("object_type") == "schema"
+        read_grants = F.array(F.struct(F.when(is_schema, "USAGE").otherwise("SELECT").alias("privilege"),
+                                       F.lit(READ_ALL_ROLE).alias("via")))
+        write_grants = F.transform(
+            F.when(is_schema, F.array(F.lit("USAGE")))
+            .otherwise(F.array(F.lit("INSERT"), F.lit("UPDATE"), F.lit("DELETE"))),
+            lambda p: F.struct(p.alias("privilege"), F.lit(WRITE_ALL_ROLE).alias("via")))
+        empty = F.array().cast("array<struct<privilege:string,via:string>>")
         builtin = (rel_or_schema.join(roles.filter(F.col("reads_all") | F.col("writes_all")), key, "inner")
                    .select(*key, "role_name", "object_type", "object_oid",
-                           F.explode(F.concat(
-                               F.when(F.col("reads_all"), F.array(F.struct(
-                                   F.when(F.col("object_type") == "schema", "USAGE").otherwise("SELECT").alias("privilege"),
-                                   F.lit(READ_ALL_ROLE).alias("via")))).otherwise(F.array()),
-                               F.when(F.col("writes_all"), F.transform(
-                                   F.when(F.col("object_type") == "schema", F.array(F.lit("USAGE")))
-                                   .otherwise(F.array(F.lit("INSERT"), F.lit("UPDATE"), F.lit("DELETE"))),
-                                   lambda p: F.struct(p.alias("privilege"), F.lit(WRITE_ALL_ROLE).alias("via"))))
-                               .otherwise(F.array()))).alias("g"))
+                           F.explode(F.concat(F.when(F.col("reads_all"), read_grants).otherwise(empty),
+                                              F.when(F.col("writes_all"), write_grants).otherwise(empty)))
+                           .alias("g"))
                    .select(*key, "role_name", "object_type", "object_oid",
                            F.col("g.privilege").alias("privilege"), F.col("g.via").alias("via")))
         out = direct.unionByName(public).unionByName(builtin)
