@@ -179,3 +179,9 @@ def owned_object_details(spark: SparkSession, base: str) -> DataFrame:
 def schema_census(spark: SparkSession, base: str) -> DataFrame:
     """Object counts of every target schema, empty ones included, with a label."""
     return sections.schema_census(_access(spark, base))
+
+
+def audit_report(spark: SparkSession, base: str) -> DataFrame:
+    """All eleven audit sections as numbered report lines per request and database."""
+    from grantlens.plans.audit_report import audit_report as _audit_report
+    return _audit_report(_access(spark, base))
