@@ -92,14 +92,16 @@ def distinct_clients(activity: DataFrame, rsd: float = 0.01) -> DataFrame:
 def session_spans(activity: DataFrame) -> DataFrame:
     """Client sessions (cluster_id, pid, backend_start): first/last seen, samples, usual user.
 
-    The input is hash-partitioned once by (cluster_id, pid); that partitioning
-    serves both the copy removal and the per-session aggregation, so there is a
-    single shuffle.
+    Copies of a process row are merged first (a value missing from one copy is
+    taken from another).  The input is hash-partitioned once by (cluster_id,
+    pid); that partitioning serves both the copy merge and the per-session
+    aggregation, so there is a single shuffle.
     """
     rows = (activity.filter(F.col("backend_type") == "client backend")
             .select("cluster_id", "pid", "backend_start", "sample_ts", "usename")
             .repartition("cluster_id", "pid")
-            .dropDuplicates(["cluster_id", "pid", "sample_ts"]))
+            .groupBy("cluster_id", "pid", "sample_ts")
+            .agg(F.max("backend_start").alias("backend_start"), F.max("usename").alias("usename")))
     return rows.groupBy("cluster_id", "pid", "backend_start").agg(
         F.min("sample_ts").alias("first_seen"), F.max("sample_ts").alias("last_seen"),
         F.count(F.lit(1)).cast("bigint").alias("samples"),
@@ -107,11 +109,20 @@ def session_spans(activity: DataFrame) -> DataFrame:
 
 
 def long_idle_transactions(activity: DataFrame, min_seconds: float = 300.0) -> DataFrame:
-    """Sessions seen idle in an open transaction for at least ``min_seconds``."""
+    """Sessions seen idle in an open transaction for at least ``min_seconds``.
+
+    User and database come from the row with the longest idle time (earliest
+    sample on ties); when copies of that process row disagree because one lacks
+    a value, the value that is present is kept.  Partitioning once by
+    (cluster_id, pid) serves both aggregation levels.
+    """
     idle = (F.unix_micros("sample_ts") - F.unix_micros("state_change")) / F.lit(1_000_000.0)
     rows = (activity.filter(F.col("state").isin(*IDLE_IN_TRANSACTION) & F.col("state_change").isNotNull())
-            .withColumn("idle", idle).filter(F.col("idle") >= min_seconds))
-    agg = rows.groupBy("cluster_id", "pid", "backend_start").agg(
+            .withColumn("idle", idle).filter(F.col("idle") >= min_seconds)
+            .repartition("cluster_id", "pid"))
+    per_row = rows.groupBy("cluster_id", "pid", "backend_start", "sample_ts").agg(
+        F.max("idle").alias("idle"), F.max("usename").alias("usename"), F.max("datname").alias("datname"))
+    agg = per_row.groupBy("cluster_id", "pid", "backend_start").agg(
         F.min("sample_ts").alias("first_seen"),
         F.max(F.struct(F.col("idle").alias("idle"), (-F.unix_micros("sample_ts")).alias("neg_ts"),
                        "usename", "datname")).alias("worst"))

@@ -1,7 +1,7 @@
 -- Client sessions rebuilt from samples: first and last seen, samples, most frequent user (ties: smallest).
 WITH rows AS (
-  SELECT DISTINCT ON (cluster_id, pid, sample_ts) cluster_id, pid, sample_ts, backend_start, usename
-  FROM activity_samples WHERE backend_type = 'client backend'
+  SELECT cluster_id, pid, sample_ts, max(backend_start) AS backend_start, max(usename) AS usename
+  FROM activity_samples WHERE backend_type = 'client backend' GROUP BY cluster_id, pid, sample_ts
 ), users AS (
   SELECT cluster_id, pid, backend_start, usename, count(*) AS c FROM rows WHERE usename IS NOT NULL GROUP BY ALL
 ), best AS (

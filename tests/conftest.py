@@ -34,3 +34,12 @@ def sf_small() -> str:
 @pytest.fixture(scope="session")
 def sf_mid() -> str:
     return str(data_root() / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """Small tables with nulls, repeated rows and repeated keys."""
+    path = data_root() / "odd"
+    if not path.exists():
+        pytest.skip("no odd-rows tables next to the scale folders")
+    return str(path)

@@ -19,3 +19,10 @@ def test_matches_reference_sql(spark, sf_mid, name):
     assert name in JOBS, f"reference SQL {name}.sql has no job"
     report = diff(JOBS[name](spark, sf_mid), sf_mid, SQL[name])
     assert report == "", report
+
+
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+    """The copy with nulls, repeated rows and repeated keys."""
+    report = diff(JOBS[name](spark, odd_dir), odd_dir, SQL[name])
+    assert report == "", report
