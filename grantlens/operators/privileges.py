@@ -20,23 +20,31 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantlens.functions.acl import all_privileges, explode_acl, parse_item, public_defaults
+from grantlens.functions.acl import all_privileges, explode_acl, parse_item, privilege_tokens, public_defaults
 from grantlens.functions.text import is_system_schema
 from grantlens.model import DATABASE_OWNER_ROLE, PUBLIC, READ_ALL_ROLE, WRITE_ALL_ROLE
 from grantlens.operators.roles import closure_oids, requested_roles
-from grantlens.operators.scope import audit_scope, target_roles, validate_requests
+from grantlens.session import materialize
+from grantlens.operators.scope import audit_scope, target_objects, target_roles, target_schemas, validate_requests
 from grantlens.sources.catalog import Catalog
 
 OBJECT_COLS = ["cluster_id", "db_name", "object_type", "object_oid"]
 
 
-def object_acls(cat: Catalog) -> DataFrame:
+def object_acls(cat: Catalog, with_schema_names: bool = True) -> DataFrame:
     """Databases, schemas, relations and functions as one object table.
 
     Columns: cluster_id, db_name, object_type, object_oid (0 for databases),
-    schema_oid, schema_name, kind, object_name, owner_oid, acl.
+    schema_oid, schema_name, kind, object_name, owner_oid, acl.  Without
+    ``with_schema_names`` relations and functions carry a null schema_name and
+    the join to the schemas table is skipped.
     """
-    names = cat.schemas.select("cluster_id", "db_name", "schema_oid", "schema_name")
+    def named(df: DataFrame) -> DataFrame:
+        if with_schema_names:
+            names = cat.schemas.select("cluster_id", "db_name", "schema_oid", "schema_name")
+            return df.join(names, ["cluster_id", "db_name", "schema_oid"], "left")
+        return df.withColumn("schema_name", F.lit(None).cast("string"))
+
     dbs = cat.databases.select(
         "cluster_id", "db_name", F.lit("database").alias("object_type"),
         F.lit(0).cast("bigint").alias("object_oid"), F.lit(None).cast("bigint").alias("schema_oid"),
@@ -47,11 +55,11 @@ def object_acls(cat: Catalog) -> DataFrame:
         F.col("schema_oid").alias("object_oid"), "schema_oid", "schema_name",
         F.lit(None).cast("string").alias("kind"), F.col("schema_name").alias("object_name"),
         "owner_oid", "acl")
-    rels = cat.relations.join(names, ["cluster_id", "db_name", "schema_oid"], "left").select(
+    rels = named(cat.relations).select(
         "cluster_id", "db_name", F.lit("relation").alias("object_type"),
         F.col("rel_oid").alias("object_oid"), "schema_oid", "schema_name",
         F.col("rel_kind").alias("kind"), F.col("rel_name").alias("object_name"), "owner_oid", "acl")
-    funcs = cat.functions.join(names, ["cluster_id", "db_name", "schema_oid"], "left").select(
+    funcs = named(cat.functions).select(
         "cluster_id", "db_name", F.lit("function").alias("object_type"),
         F.col("func_oid").alias("object_oid"), "schema_oid", "schema_name",
         F.col("func_kind").alias("kind"), F.col("func_name").alias("object_name"), "owner_oid", "acl")
@@ -78,18 +86,28 @@ def privilege_grants(objects: DataFrame, roles: DataFrame) -> DataFrame:
 
     Returns the object columns plus ``grantee`` and ``privilege``: the literal
     ACL items of non-null ACLs, and for null ACLs the owner's full set and the
-    PUBLIC defaults.  Grantors are dropped; duplicates may remain.
+    PUBLIC defaults.  Grantors are dropped; duplicates may remain.  Each object
+    row is read once: its grants are built as one array and exploded.
     """
     keep = [c for c in objects.columns if c not in ("acl",)]
-    explicit = explode_acl(objects.filter(F.col("acl").isNotNull())).select(*keep, "grantee", "privilege")
-    nulls = objects.filter(F.col("acl").isNull()).drop("acl")
-    owners = roles.select("cluster_id", F.col("role_oid").alias("owner_oid"), F.col("role_name").alias("grantee"))
-    owner_all = (nulls.join(owners, ["cluster_id", "owner_oid"], "inner")
-                 .select(*keep, "grantee",
-                         F.explode(all_privileges(F.col("object_type"), F.col("kind"))).alias("privilege")))
-    public = nulls.select(*keep, F.lit(PUBLIC).alias("grantee"),
-                          F.explode(public_defaults(F.col("object_type"))).alias("privilege"))
-    return explicit.unionByName(owner_all).unionByName(public)
+    owners = roles.select("cluster_id", F.col("role_oid").alias("owner_oid"), F.col("role_name").alias("_owner"))
+    pair = "array<struct<grantee:string,privilege:string>>"
+
+    def item_grants(item):
+        p = parse_item(item)
+        return F.when(p["ok"], F.transform(privilege_tokens(p["letters"]), lambda t: F.struct(
+            p["grantee"].alias("grantee"), t["privilege"].alias("privilege")))).otherwise(F.array().cast(pair))
+
+    owner_all = F.when(F.col("_owner").isNotNull(), F.transform(
+        all_privileges(F.col("object_type"), F.col("kind")),
+        lambda x: F.struct(F.col("_owner").alias("grantee"), x.alias("privilege")))).otherwise(F.array().cast(pair))
+    public = F.transform(public_defaults(F.col("object_type")),
+                         lambda x: F.struct(F.lit(PUBLIC).alias("grantee"), x.alias("privilege")))
+    entries = F.when(F.col("acl").isNotNull(), F.flatten(F.transform("acl", item_grants))).otherwise(
+        F.concat(owner_all, public))
+    with_owner = objects.join(owners, ["cluster_id", "owner_oid"], "left")
+    return (with_owner.select(*keep, F.explode(entries).alias("_g"))
+            .select(*keep, F.col("_g.grantee").alias("grantee"), F.col("_g.privilege").alias("privilege")))
 
 
 def public_exposure(cat: Catalog) -> DataFrame:
@@ -142,7 +160,8 @@ class Access:
     def __init__(self, cat: Catalog, requests: DataFrame):
         self.cat = cat
         self.requests = requests
-        self.scope = audit_scope(requests, cat.databases)
+        # Small (requests x databases) and read by every result: materialise once.
+        self.scope = materialize(audit_scope(requests, cat.databases), "audit-scope")
         self.target_roles = target_roles(requests)
         req_cluster = validate_requests(requests).select("request_id", "cluster_id")
         self.requested = requested_roles(self.target_roles, req_cluster, cat.roles)
@@ -151,13 +170,14 @@ class Access:
     def _scoped(self) -> DataFrame:
         existing = self.requested.filter("role_exists").select(
             "request_id", "cluster_id", "role_name", "role_oid", "is_super")
-        return self.scope.select("request_id", "cluster_id", "db_name").join(
-            existing, ["request_id", "cluster_id"], "inner")
+        # Read three times (closure seeds, principals, role flags): materialise once.
+        return materialize(self.scope.select("request_id", "cluster_id", "db_name").join(
+            existing, ["request_id", "cluster_id"], "inner"), "scoped-roles")
 
     @cached_property
     def principals(self) -> DataFrame:
-        """(request_id, cluster_id, db_name, role_name, principal), checkpointed once."""
-        return self._principals(self._scoped).checkpoint()
+        """(request_id, cluster_id, db_name, role_name, principal), written once."""
+        return materialize(self._principals(self._scoped), "principals")
 
     @cached_property
     def roles(self) -> DataFrame:
@@ -194,11 +214,21 @@ class Access:
         return (base.unionByName(extra).join(names, ["cluster_id", "principal_oid"], "inner")
                 .select("request_id", "cluster_id", "db_name", "role_name", "principal").distinct())
 
+    @cached_property
+    def target_objects(self) -> DataFrame:
+        """Base tables, sequences and functions in each request's target schemas.
+
+        Read several times by a summary or matrix (totals, PUBLIC counts, each
+        role's grants), so it is materialised once.
+        """
+        ts = target_schemas(self.scope, self.cat.schemas)
+        return materialize(target_objects(ts, self.cat.relations, self.cat.functions), "target-objects")
+
     @cached_property
     def objects(self) -> DataFrame:
         """Objects of every scoped database (once per database, not per request)."""
         dbs = self.scope.select("cluster_id", "db_name").distinct()
-        return object_acls(self.cat).join(dbs, ["cluster_id", "db_name"], "left_semi")
+        return object_acls(self.cat, with_schema_names=False).join(dbs, ["cluster_id", "db_name"], "left_semi")
 
     @cached_property
     def grants(self) -> DataFrame:

@@ -74,6 +74,16 @@ def membership_edges(roles: DataFrame, members: DataFrame, respect_inherit: bool
                     F.col("parent_oid").alias("dst")).distinct()
 
 
+# Largest pair table (rows) that the closure loop broadcasts to every task.  The
+# loop counts each table it writes, so the bound is checked, not assumed.
+BROADCAST_ROWS = 2_000_000
+
+
+def _side(df: DataFrame, rows: int) -> DataFrame:
+    """Broadcast ``df`` when its counted size is within the bound, else leave it to a shuffle join."""
+    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
+
+
 def reachability(seeds: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Every (cluster_id, root, node) reachable from ``seeds`` along ``edges``.
 
@@ -82,21 +92,28 @@ def reachability(seeds: DataFrame, edges: DataFrame, max_rounds: int = 64) -> Da
     already found, so cycles and diamonds end and give each pair once.  Every
     frontier is checkpointed to the shared checkpoint folder, which keeps both
     the lineage and the query plan of later rounds flat (the result is a union
-    of checkpointed pieces).  Raises if the graph is deeper than ``max_rounds``.
+    of checkpointed pieces).  The edge table and the pairs found so far are
+    counted as they are written; while they stay under ``BROADCAST_ROWS`` they
+    are broadcast, so a round needs a single shuffle, and beyond that the loop
+    falls back to shuffle joins.  Raises if the graph is deeper than
+    ``max_rounds``.
     """
     checkpoint_dir(seeds.sparkSession)
     edges = edges.withColumnRenamed("src", "node").checkpoint()
+    edge_side = _side(edges, edges.count())
     frontier = seeds.select("cluster_id", "root", "node").distinct().checkpoint()
-    found = [frontier]
+    found, found_rows = [frontier], frontier.count()
     for _ in range(max_rounds):
         reached = reduce(DataFrame.unionByName, found)
-        frontier = (frontier.join(edges, ["cluster_id", "node"], "inner")
+        frontier = (frontier.join(edge_side, ["cluster_id", "node"], "inner")
                     .select("cluster_id", "root", F.col("dst").alias("node")).distinct()
-                    .join(reached, ["cluster_id", "root", "node"], "left_anti")
+                    .join(_side(reached, found_rows), ["cluster_id", "root", "node"], "left_anti")
                     .checkpoint())
-        if frontier.isEmpty():
+        new_rows = frontier.count()
+        if new_rows == 0:
             return reached
         found.append(frontier)
+        found_rows += new_rows
     raise RuntimeError(f"membership graph deeper than {max_rounds} rounds")
 
 

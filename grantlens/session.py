@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps and adaptive execution, which
 # re-plans joins from measured shuffle sizes (broadcasting only sides that turn
@@ -51,3 +53,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
             "jobs that checkpoint (role closure, streaming sinks)")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    This cuts lineage like ``checkpoint()`` (a lost executor re-reads the files
+    instead of recomputing), and in addition the planner sees the table's real
+    size, so joins against small intermediate results are planned as broadcasts
+    from the measured file size rather than as shuffles.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
