@@ -93,13 +93,12 @@ def session_spans(activity: DataFrame) -> DataFrame:
     """Client sessions (cluster_id, pid, backend_start): first/last seen, samples, usual user.
 
     Copies of a process row are merged first (a value missing from one copy is
-    taken from another).  The input is hash-partitioned once by (cluster_id,
-    pid); that partitioning serves both the copy merge and the per-session
-    aggregation, so there is a single shuffle.
+    taken from another).  Both levels are plain aggregations, combined on the
+    map side before their shuffles, so a process sampled very often (or a
+    cluster holding most of the samples) is never gathered into one task.
     """
     rows = (activity.filter(F.col("backend_type") == "client backend")
             .select("cluster_id", "pid", "backend_start", "sample_ts", "usename")
-            .repartition("cluster_id", "pid")
             .groupBy("cluster_id", "pid", "sample_ts")
             .agg(F.max("backend_start").alias("backend_start"), F.max("usename").alias("usename")))
     return rows.groupBy("cluster_id", "pid", "backend_start").agg(
@@ -113,13 +112,12 @@ def long_idle_transactions(activity: DataFrame, min_seconds: float = 300.0) -> D
 
     User and database come from the row with the longest idle time (earliest
     sample on ties); when copies of that process row disagree because one lacks
-    a value, the value that is present is kept.  Partitioning once by
-    (cluster_id, pid) serves both aggregation levels.
+    a value, the value that is present is kept.  Both aggregation levels are
+    combined on the map side before they shuffle.
     """
     idle = (F.unix_micros("sample_ts") - F.unix_micros("state_change")) / F.lit(1_000_000.0)
     rows = (activity.filter(F.col("state").isin(*IDLE_IN_TRANSACTION) & F.col("state_change").isNotNull())
-            .withColumn("idle", idle).filter(F.col("idle") >= min_seconds)
-            .repartition("cluster_id", "pid"))
+            .withColumn("idle", idle).filter(F.col("idle") >= min_seconds))
     per_row = rows.groupBy("cluster_id", "pid", "backend_start", "sample_ts").agg(
         F.max("idle").alias("idle"), F.max("usename").alias("usename"), F.max("datname").alias("datname"))
     agg = per_row.groupBy("cluster_id", "pid", "backend_start").agg(

@@ -44,7 +44,17 @@ def delta(kind: Column, counter: str) -> Column:
     return expr
 
 
-def restart_detect(probe_log: DataFrame, across_reconnects: bool = False) -> DataFrame:
+# Events per block of one worker's sequence numbers.  Ordered scans (restart
+# detection) run per block, so a worker with a huge log is split across tasks;
+# a small per-block summary carries state from one block into the next.
+BLOCK_EVENTS = 1 << 20
+
+# Seconds of one run's events per block of the outage scan (same scheme).
+BLOCK_SECONDS = 900
+
+
+def restart_detect(probe_log: DataFrame, across_reconnects: bool = False,
+                   block_events: int = BLOCK_EVENTS) -> DataFrame:
     """Restarts seen by each worker: a start time differing from the remembered one.
 
     ``start_read`` sets the remembered start time; ``check_ok`` compares with it
@@ -53,17 +63,39 @@ def restart_detect(probe_log: DataFrame, across_reconnects: bool = False) -> Dat
     ``across_reconnects`` a ``start_read`` is compared too (except the first).
     Events carrying no start time are skipped.
 
-    The data is hash-partitioned once by (run_id, worker_id), which serves both
-    the copy removal and the per-worker window, so there is one shuffle.
+    Because every compared event becomes the remembered value, the remembered
+    value at an event is the start time of the worker's previous event.  The
+    ordered scan is split into blocks of ``block_events`` sequence numbers: each
+    block is a window partition of its own, and a per-block summary (the last
+    start time and the number of start reads) gives every block the value and
+    count carried in from the blocks before it.  No single task ever sorts a
+    whole worker's log, however skewed the workers are.
     """
-    ev = (probe_log.filter(F.col("kind").isin("start_read", "check_ok") & F.col("server_start_ts").isNotNull())
-          .select("cluster_id", "run_id", "worker_id", "seq", "ts", "kind", "server_start_ts")
-          .repartition("run_id", "worker_id")
+    keys = ["run_id", "worker_id", "block"]
+    checks = (probe_log.filter(F.col("kind").isin("start_read", "check_ok") & F.col("server_start_ts").isNotNull())
+              .withColumn("block", F.floor(F.col("seq") / F.lit(block_events)))
+              .withColumn("is_read", (F.col("kind") == "start_read").cast("int")))
+    ev = (checks.select("cluster_id", "run_id", "worker_id", "seq", "ts", "kind", "server_start_ts", "block",
+                        "is_read")
           .dropDuplicates(["run_id", "worker_id", "seq"]))
-    w = Window.partitionBy("run_id", "worker_id").orderBy("seq")
-    started = ev.withColumn("reads", F.sum(F.when(F.col("kind") == "start_read", 1).otherwise(0)).over(w))
-    started = started.filter(F.col("reads") >= 1)
-    prev = started.withColumn("old_start", F.lag("server_start_ts").over(w))
+    # The summary is insensitive to copies (copies share seq and start time), so
+    # it is aggregated straight from the scan, combined before its shuffle.
+    blocks = checks.groupBy(*keys).agg(F.max_by("server_start_ts", "seq").alias("last_start"),
+                                       F.max("is_read").alias("has_read"))
+    wb = Window.partitionBy("run_id", "worker_id").orderBy("block")
+    carry = blocks.select(
+        *keys,
+        F.coalesce(F.max("has_read").over(wb.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("read_before"),
+        F.lag("last_start").over(wb).alias("carry_start"))
+    w = Window.partitionBy(*keys).orderBy("seq")
+    started = (ev.join(carry, keys, "inner")
+               .withColumn("reads_in", F.sum("is_read").over(w))
+               .filter((F.col("read_before") == 1) | (F.col("reads_in") >= 1)))
+    # Within a block, the previous started event; the first event of a block
+    # takes the last start time of the blocks before it (if a read came first).
+    carried = F.when(F.col("read_before") == 1, F.col("carry_start"))
+    prev = started.withColumn("old_start", F.coalesce(F.lag("server_start_ts").over(w), carried))
     compared = (F.col("kind") == "check_ok") if not across_reconnects else F.lit(True)
     hits = prev.filter(compared & F.col("old_start").isNotNull() & (F.col("old_start") != F.col("server_start_ts")))
     return hits.select("cluster_id", "run_id", "worker_id", "ts", "old_start",
@@ -134,27 +166,37 @@ def server_start_history(probe_log: DataFrame) -> DataFrame:
         F.count_distinct("run_id").cast("bigint").alias("runs"))
 
 
-def probe_outages(probe_log: DataFrame) -> DataFrame:
+def probe_outages(probe_log: DataFrame, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
     """Intervals during which no worker of a run reached the server.
 
     Events of a run are ordered by time; an outage is a maximal stretch of
     failure events with no successful connect, start-time read or check from
     any worker in between.  It starts at its first failure and ends at the next
     success (null if the run ends first).
+
+    Stretches are numbered by a running count of successes.  The count runs per
+    block of ``block_seconds`` of the run, offset by the successes of the
+    earlier blocks (a small per-block summary), so a long or busy run is spread
+    over many tasks instead of being sorted by one.
     """
     ev = (distinct_events(probe_log)
           .filter(F.col("kind").isin(*FAILURE_KINDS, *SUCCESS_KINDS))
-          .withColumn("ok", F.col("kind").isin(*SUCCESS_KINDS)))
-    w = Window.partitionBy("run_id").orderBy("ts", "worker_id", "seq")
-    ev = ev.withColumn("stretch", F.sum(F.col("ok").cast("int")).over(
-        w.rowsBetween(Window.unboundedPreceding, 0)))
-    fails = ev.filter(~F.col("ok")).groupBy("run_id", "stretch").agg(
+          .withColumn("ok", F.col("kind").isin(*SUCCESS_KINDS).cast("int"))
+          .withColumn("block", F.floor(F.unix_micros("ts") / F.lit(block_seconds * 1_000_000))))
+    blocks = ev.groupBy("run_id", "block").agg(F.sum("ok").alias("block_oks"))
+    wb = Window.partitionBy("run_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carry = blocks.select("run_id", "block", F.coalesce(F.sum("block_oks").over(wb), F.lit(0)).alias("oks_before"))
+    w = (Window.partitionBy("run_id", "block").orderBy("ts", "worker_id", "seq")
+         .rowsBetween(Window.unboundedPreceding, 0))
+    ev = (ev.join(carry, ["run_id", "block"], "inner")
+          .withColumn("stretch", F.col("oks_before") + F.sum("ok").over(w)))
+    fails = ev.filter(F.col("ok") == 0).groupBy("run_id", "stretch").agg(
         F.first("cluster_id", ignorenulls=True).alias("cluster_id"),
         F.min("ts").alias("outage_start"), F.max("ts").alias("last_failure"),
         F.count(F.lit(1)).cast("bigint").alias("failures"),
         F.count_distinct("worker_id").cast("bigint").alias("workers_failing"))
-    ends = ev.filter("ok").select("run_id", (F.col("stretch") - 1).alias("stretch"),
-                                  F.col("ts").alias("outage_end"))
+    ends = ev.filter(F.col("ok") == 1).select("run_id", (F.col("stretch") - 1).alias("stretch"),
+                                              F.col("ts").alias("outage_end"))
     out = fails.join(ends, ["run_id", "stretch"], "left")
     seconds = (F.unix_micros("outage_end") - F.unix_micros("outage_start")) / F.lit(1_000_000.0)
     return out.select("run_id", "cluster_id", "outage_start", "outage_end", "last_failure", "failures",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from grantlens.operators import activity, probes
+from grantlens.sources.tables import read_table
 from tests.builders import df
 
 T0 = dt.datetime(2026, 1, 1, 0, 0, 0)
@@ -47,6 +48,27 @@ def test_check_before_first_start_read_is_not_compared(spark):
     assert probes.restart_detect(log).count() == 0
 
 
+def test_restart_carried_across_sequence_blocks(spark):
+    t1, t2, t3 = dt.datetime(2025, 12, 1), dt.datetime(2025, 12, 2), dt.datetime(2025, 12, 3)
+    kinds = [("check_ok", t3), ("start_read", t1), ("check_ok", t1), ("check_ok", t2), ("check_ok", t2),
+             ("start_read", t3), ("check_ok", t1)]
+    log = _events(spark, kinds)
+    for variant in (False, True):
+        whole = sorted(probes.restart_detect(log, across_reconnects=variant).collect())
+        for size in (1, 2, 3):
+            assert sorted(probes.restart_detect(log, variant, block_events=size).collect()) == whole
+    assert [(r.old_start, r.new_start) for r in sorted(probes.restart_detect(log).collect())] == [(t1, t2), (t3, t1)]
+
+
+def test_blocked_scans_match_whole_scans_on_the_tables(spark, sf_mid):
+    log = read_table(spark, sf_mid, "probe_log")
+    for variant in (False, True):
+        whole = sorted(probes.restart_detect(log, variant, block_events=1 << 40).collect())
+        assert sorted(probes.restart_detect(log, variant, block_events=5).collect()) == whole
+    whole = sorted(probes.probe_outages(log, block_seconds=10 ** 9).collect())
+    assert whole and sorted(probes.probe_outages(log, block_seconds=7).collect()) == whole
+
+
 def _sample(cluster, ts, pid, user, state, collector=-1, **kw):
     base = dict(cluster_id=cluster, sample_ts=ts, pid=pid, collector_pid=collector, datname="d", usename=user,
                 application_name=None, client_addr=None, backend_start=T0, state_change=None, state=state,
