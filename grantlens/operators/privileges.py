@@ -235,12 +235,12 @@ class Access:
         """Distinct grants in force on the scoped databases' objects, defaults filled in.
 
         Shared by every privilege result of an audit, so it is computed once and
-        checkpointed (the plans that use it stay small, and a lost executor does
-        not recompute ACL parsing).
+        written to the checkpoint folder (the plans that use it stay small, a
+        lost executor does not recompute ACL parsing, and joins see its size).
         """
         cols = ["cluster_id", "db_name", "object_type", "object_oid", "schema_oid", "kind", "grantee",
                 "privilege"]
-        return privilege_grants(self.objects, self.cat.roles).select(*cols).distinct().checkpoint()
+        return materialize(privilege_grants(self.objects, self.cat.roles).select(*cols).distinct(), "grants")
 
     def scoped_objects(self) -> DataFrame:
         """Every object of every scoped database, per request."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlens.model import READ_ALL_ROLE, WRITE_ALL_ROLE
-from grantlens.session import checkpoint_dir
+from grantlens.session import materialize
 
 ROLE_ATTRS = ["can_login", "conn_limit", "is_super", "inherit", "create_db", "create_role",
               "replication", "bypass_rls"]
@@ -74,46 +74,32 @@ def membership_edges(roles: DataFrame, members: DataFrame, respect_inherit: bool
                     F.col("parent_oid").alias("dst")).distinct()
 
 
-# Largest pair table (rows) that the closure loop broadcasts to every task.  The
-# loop counts each table it writes, so the bound is checked, not assumed.
-BROADCAST_ROWS = 2_000_000
-
-
-def _side(df: DataFrame, rows: int) -> DataFrame:
-    """Broadcast ``df`` when its counted size is within the bound, else leave it to a shuffle join."""
-    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
-
-
 def reachability(seeds: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Every (cluster_id, root, node) reachable from ``seeds`` along ``edges``.
 
     ``seeds`` holds (cluster_id, root, node) start pairs.  Semi-naive iteration:
     each round joins only the newest frontier to the edges and removes pairs
-    already found, so cycles and diamonds end and give each pair once.  Every
-    frontier is checkpointed to the shared checkpoint folder, which keeps both
-    the lineage and the query plan of later rounds flat (the result is a union
-    of checkpointed pieces).  The edge table and the pairs found so far are
-    counted as they are written; while they stay under ``BROADCAST_ROWS`` they
-    are broadcast, so a round needs a single shuffle, and beyond that the loop
-    falls back to shuffle joins.  Raises if the graph is deeper than
-    ``max_rounds``.
+    already found, so cycles and diamonds end and give each pair once.  The
+    edges and every frontier are written as tables to the shared checkpoint
+    folder: that cuts lineage, keeps the plans of later rounds flat (the result
+    is a union of written pieces), and gives the planner their measured sizes,
+    so it broadcasts the edges or the pairs found so far only while their files
+    are under the broadcast threshold and shuffles them beyond it.  Each round
+    is one write; an empty frontier ends the loop.  Raises if the graph is
+    deeper than ``max_rounds``.
     """
-    checkpoint_dir(seeds.sparkSession)
-    edges = edges.withColumnRenamed("src", "node").checkpoint()
-    edge_side = _side(edges, edges.count())
-    frontier = seeds.select("cluster_id", "root", "node").distinct().checkpoint()
-    found, found_rows = [frontier], frontier.count()
+    edges = materialize(edges.withColumnRenamed("src", "node"), "closure-edges")
+    frontier = materialize(seeds.select("cluster_id", "root", "node").distinct(), "closure-frontier")
+    found = [frontier]
     for _ in range(max_rounds):
         reached = reduce(DataFrame.unionByName, found)
-        frontier = (frontier.join(edge_side, ["cluster_id", "node"], "inner")
-                    .select("cluster_id", "root", F.col("dst").alias("node")).distinct()
-                    .join(_side(reached, found_rows), ["cluster_id", "root", "node"], "left_anti")
-                    .checkpoint())
-        new_rows = frontier.count()
-        if new_rows == 0:
+        step = (frontier.join(edges, ["cluster_id", "node"], "inner")
+                .select("cluster_id", "root", F.col("dst").alias("node")).distinct()
+                .join(reached, ["cluster_id", "root", "node"], "left_anti"))
+        frontier = materialize(step, "closure-frontier")
+        if frontier.isEmpty():
             return reached
         found.append(frontier)
-        found_rows += new_rows
     raise RuntimeError(f"membership graph deeper than {max_rounds} rounds")
 
 
