@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from grantlens.jobs import audit, fleet, monitor, specs
+from grantlens.jobs import apps, audit, fleet, monitor, specs
 from grantlens.operators import reference_sql
 from tests.oracle import diff
 
-JOBS = {name: getattr(mod, name) for mod in (audit, fleet, monitor, specs) for name in dir(mod)
+JOBS = {name: getattr(mod, name) for mod in (apps, audit, fleet, monitor, specs) for name in dir(mod)
         if not name.startswith("_") and callable(getattr(mod, name))
         and getattr(getattr(mod, name), "__module__", "") == mod.__name__}
 SQL = reference_sql()
