@@ -213,8 +213,11 @@ def newest_samples(activity: DataFrame, settle_seconds: int = 0) -> DataFrame:
     A sample is complete once the cluster has delivered rows received at least
     ``settle_seconds`` after that sample was taken.
     """
-    latest_rx = activity.groupBy("cluster_id").agg(F.max("received_ts").alias("rx"))
-    settled = (activity.select("cluster_id", "sample_ts").join(latest_rx, "cluster_id", "inner")
+    # One row per sample first (map-side combined), so the per-cluster steps
+    # work on samples, never on the rows of a large cluster.
+    per_sample = activity.groupBy("cluster_id", "sample_ts").agg(F.max("received_ts").alias("sample_rx"))
+    latest_rx = per_sample.groupBy("cluster_id").agg(F.max("sample_rx").alias("rx"))
+    settled = (per_sample.join(latest_rx, "cluster_id", "inner")
                .filter(F.col("sample_ts") <= F.col("rx") - F.make_dt_interval(secs=F.lit(settle_seconds)))
                .groupBy("cluster_id").agg(F.max("sample_ts").alias("sample_ts")))
     return activity.join(settled, ["cluster_id", "sample_ts"], "left_semi")

@@ -106,3 +106,32 @@ def test_approximate_distinct_clients_within_bound(spark):
     exact = len({f"10.0.{i % 250}.{i % 7}" for i in range(2000)})
     est = activity.distinct_clients(df(spark, "activity_samples", rows)).collect()[0].clients
     assert abs(est - exact) <= 0.05 * exact
+
+
+def test_watch_defaults_to_the_summary_of_the_newest_sample(spark, sf_mid):
+    rows = read_table(spark, sf_mid, "activity_samples")
+    got = sorted(map(tuple, activity.watch_query(rows).collect()), key=repr)
+    seen = rows.select("cluster_id", "sample_ts", "received_ts").collect()
+    latest_rx = {}
+    for r in seen:
+        latest_rx[r.cluster_id] = max(latest_rx.get(r.cluster_id, r.received_ts), r.received_ts)
+    newest = {}
+    for r in seen:
+        if r.sample_ts <= latest_rx[r.cluster_id]:
+            newest[r.cluster_id] = max(newest.get(r.cluster_id, r.sample_ts), r.sample_ts)
+    summary = activity.activity_summary(rows).collect()
+    want = sorted((tuple(r) for r in summary if newest.get(r.cluster_id) == r.sample_ts), key=repr)
+    assert got == want and got
+
+
+def test_watch_waits_for_a_sample_to_settle(spark):
+    t1 = T0 + dt.timedelta(seconds=60)
+    rows = [_sample("c1", T0, 1, "u", "active", received_ts=T0 + dt.timedelta(seconds=1)),
+            _sample("c1", t1, 1, "u", "active", received_ts=t1 + dt.timedelta(seconds=1)),
+            _sample("c1", t1, 2, "v", "idle", received_ts=t1 + dt.timedelta(seconds=1))]
+    log = df(spark, "activity_samples", rows)
+    assert {r.sample_ts for r in activity.watch_query(log).collect()} == {t1}
+    settled = activity.watch_query(log, settle_seconds=5).collect()
+    assert [(r.sample_ts, r.usename, r.sessions) for r in settled] == [(T0, "u", 1)]
+    custom = activity.watch_query(log, "SELECT count(*) AS n FROM activity").collect()
+    assert custom[0].n == 2
