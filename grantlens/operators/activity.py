@@ -155,15 +155,19 @@ def idle_login_roles(activity: DataFrame, roles: DataFrame) -> DataFrame:
 
 
 def activity_unknown_users(activity: DataFrame, roles: DataFrame) -> DataFrame:
-    """Session user names that the cluster's role export does not contain."""
+    """Session user names that the cluster's role export does not contain.
+
+    The joins filter on the grouping keys, so the samples are aggregated per
+    (cluster, user) first and only those few rows meet the role export.
+    """
     known = roles.select("cluster_id", F.col("role_name").alias("usename")).distinct()
     clusters = roles.select("cluster_id").distinct()
-    rows = (activity.filter(F.col("usename").isNotNull())
-            .join(clusters, "cluster_id", "left_semi")
+    per_user = (activity.filter(F.col("usename").isNotNull())
+                .groupBy("cluster_id", "usename").agg(
+                    F.count_distinct("sample_ts", "pid").cast("bigint").alias("rows"),
+                    F.min("sample_ts").alias("first_seen")))
+    return (per_user.join(clusters, "cluster_id", "left_semi")
             .join(known, ["cluster_id", "usename"], "left_anti"))
-    return rows.groupBy("cluster_id", "usename").agg(
-        F.count_distinct("sample_ts", "pid").cast("bigint").alias("rows"),
-        F.min("sample_ts").alias("first_seen"))
 
 
 def user_sample_sessions(activity: DataFrame) -> DataFrame:
