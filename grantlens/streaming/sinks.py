@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantlens.session import checkpoint_dir
+from grantlens.session import materialize
 
 
 def read_table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -27,8 +27,8 @@ def upsert_partitions(updates: DataFrame, path: str, keys: list[str], partition_
     so replaying the same micro-batch after a failure gives the same table.
     """
     spark = updates.sparkSession
-    checkpoint_dir(spark)
-    updates = updates.checkpoint()
+    # Written once to the checkpoint folder: the batch is read several times below.
+    updates = materialize(updates, "stream-updates")
     touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
     if not touched:
         return
@@ -41,6 +41,6 @@ def upsert_partitions(updates: DataFrame, path: str, keys: list[str], partition_
         same = [old[k].eqNullSafe(new_keys[f"_k_{k}"]) for k in keys]
         old = old.join(new_keys, reduce(lambda a, b: a & b, same), "left_anti")
         # Materialise the merge before overwriting the partitions it was read from.
-        merged = old.unionByName(updates.select(*old.columns)).checkpoint()
+        merged = materialize(old.unionByName(updates.select(*old.columns)), "stream-merge")
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
