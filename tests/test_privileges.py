@@ -75,6 +75,17 @@ def test_closure_handles_cycles_and_diamonds(spark):
     assert cycles == {("a", 4), ("b", 4), ("c", 4), ("d", 4)}
 
 
+def test_cycle_search_keeps_cycles_and_peels_chains(spark):
+    # 1 -> 2 -> 3 -> 2 (a cycle of two fed by a chain), 4 -> 4 (a self-edge), 5 -> 6 -> 7 (a chain).
+    pairs = [(1, 2), (2, 3), (3, 2), (4, 4), (5, 6), (6, 7), (3, 7)]
+    cat = catalog(spark, roles=[role(i, f"r{i}") for i in range(1, 8)],
+                  members=[dict(cluster_id=C, member_oid=m, parent_oid=p) for m, p in pairs])
+    kept = {(r.src, r.dst) for r in roles.cycle_edges(roles.membership_edges(cat.roles, cat.members, False)).collect()}
+    assert kept == {(2, 3), (3, 2), (4, 4)}
+    cycles = {(r.role_name, r.cycle_size) for r in roles.membership_cycles(cat.roles, cat.members).collect()}
+    assert cycles == {("r2", 2), ("r3", 2), ("r4", 1)}
+
+
 def test_superuser_status_is_not_inherited(spark):
     cat = catalog(
         spark, roles=[role(10, "admin", is_super=True), role(1, "a")],
