@@ -196,7 +196,11 @@ class Access:
                 .join(scoped.select("cluster_id").distinct(), "cluster_id", "left_semi")
                 .select("cluster_id", "role_oid"))
         seeds = scoped.select("cluster_id", "role_oid").unionByName(pgdo)
-        closure = closure_oids(cat.roles, cat.members, seeds)
+        # Only the audited clusters' membership graphs are walked (the scoped
+        # table is small and written, so this semi-join is a broadcast).
+        clusters = scoped.select("cluster_id").distinct()
+        closure = closure_oids(cat.roles.join(clusters, "cluster_id", "left_semi"),
+                               cat.members.join(clusters, "cluster_id", "left_semi"), seeds)
         base = scoped.select("request_id", "cluster_id", "db_name", "role_name", "role_oid").join(
             closure, ["cluster_id", "role_oid"], "inner")
         # The database owner is an implicit member of pg_database_owner; the
