@@ -135,3 +135,74 @@ def test_watch_waits_for_a_sample_to_settle(spark):
     assert [(r.sample_ts, r.usename, r.sessions) for r in settled] == [(T0, "u", 1)]
     custom = activity.watch_query(log, "SELECT count(*) AS n FROM activity").collect()
     assert custom[0].n == 2
+
+
+def _outages_by_walking(rows):
+    """Outage stretches found by walking each run's events in (ts, worker_id, seq) order."""
+    events = {}
+    for r in rows:
+        if r.kind in probes.FAILURE_KINDS or r.kind in probes.SUCCESS_KINDS:
+            events.setdefault((r.run_id, r.worker_id, r.seq), r)
+    runs = {}
+    for e in events.values():
+        runs.setdefault(e.run_id, []).append(e)
+    out = []
+    for run_id, evs in runs.items():
+        evs.sort(key=lambda e: (e.ts, e.worker_id, e.seq))
+        current = None
+        for e in evs:
+            if e.kind in probes.SUCCESS_KINDS:
+                if current:
+                    out.append((run_id, current[0].ts, e.ts, current[-1].ts, len(current)))
+                current = None
+            else:
+                current = (current or []) + [e]
+        if current:
+            out.append((run_id, current[0].ts, None, current[-1].ts, len(current)))
+    return sorted(out, key=repr)
+
+
+def test_outages_match_a_walk_over_the_events(spark, sf_mid):
+    log = read_table(spark, sf_mid, "probe_log")
+    got = sorted(((r.run_id, r.outage_start, r.outage_end, r.last_failure, r.failures)
+                  for r in probes.probe_outages(log).collect()), key=repr)
+    want = _outages_by_walking(log.collect())
+    assert got == want and got
+
+
+def test_session_quantiles_lie_within_one_percent_of_exact_ranks(spark, sf_mid):
+    rows = read_table(spark, sf_mid, "activity_samples")
+    counts = {}
+    for r in rows.select("cluster_id", "sample_ts", "pid", "collector_pid").distinct().collect():
+        key = (r.cluster_id, r.sample_ts)
+        counts.setdefault(key, set())
+        if r.pid != r.collector_pid:
+            counts[key].add(r.pid)
+    per_cluster = {}
+    for (cluster, _), pids in counts.items():
+        per_cluster.setdefault(cluster, []).append(len(pids))
+    got = activity.session_quantiles(rows).collect()
+    assert {r.cluster_id for r in got} == set(per_cluster)
+    for r in got:
+        values = sorted(per_cluster[r.cluster_id])
+        n = len(values)
+        for q, v in ((0.5, r.p50), (0.95, r.p95), (0.99, r.p99)):
+            exact = max(1, -(-int(q * n * 1000) // 1000))
+            lo, hi = sum(x < v for x in values) + 1, sum(x <= v for x in values)
+            slack = 0.01 * n
+            assert lo - slack <= exact <= hi + slack, (r.cluster_id, q, v)
+
+
+def test_load_model_flags_held_out_spikes_only(spark):
+    # Made-up load: user "u" runs 2-4 sessions at 10:00 each day; two held-out days carry spikes.
+    train, test = [], []
+    for day in range(30):
+        ts = dt.datetime(2026, 1, 1, 10, 0) + dt.timedelta(days=day)
+        train += [_sample("c1", ts, pid, "u", "active") for pid in range(2 + day % 3)]
+    spikes = {dt.datetime(2026, 3, 1, 10, 0): 25, dt.datetime(2026, 3, 2, 10, 0): 3,
+              dt.datetime(2026, 3, 3, 10, 0): 30}
+    for ts, n in spikes.items():
+        test += [_sample("c1", ts, pid, "u", "active") for pid in range(n)]
+    model = activity.fit_load_baseline(df(spark, "activity_samples", train))
+    scored = {r.sample_ts: r.is_anomaly for r in activity.score_load(df(spark, "activity_samples", test), model).collect()}
+    assert scored == {ts: n > 10 for ts, n in spikes.items()}
