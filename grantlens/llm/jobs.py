@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantlens.llm import packing, token_records
+from grantlens.llm import line_cleaning as lines
+from grantlens.llm import packing, piece_spans, token_records, url_filter
 from grantlens.session import checkpoint_dir
 
 
@@ -35,3 +36,26 @@ def token_files(spark: SparkSession, base: str) -> DataFrame:
                                             _vocabulary("byte_bpe_50k.json"))
     return token_records.read_token_files(files).select(
         "doc_id", "start", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def encode_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Encode and decode all documents with the piece model; report digests of ids and texts."""
+    pieces = piece_spans.encode_pieces(_table(spark, base, "documents"), _vocabulary("piece_bpe_32k.model"))
+    return pieces.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def line_cleaning(spark: SparkSession, base: str) -> DataFrame:
+    """Judge all documents by their lines; the cleaned texts stay with the operator."""
+    return lines.clean_lines(_table(spark, base, "documents")).drop("cleaned")
+
+
+# Hosts and path beginnings with a fixed verdict.
+PAGE_RULES = (("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
+              ("block", "net", "/es/"), ("block", "net", "/fr/"))
+
+
+def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Allow or block the URL of every page."""
+    return url_filter.judge_urls(_table(spark, base, "pages"), PAGE_RULES)
