@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlens.llm import line_cleaning as lines
-from grantlens.llm import packing, piece_spans, token_records, url_filter
+from grantlens.llm import compression_language, deobfuscation, packing, permutation_index, piece_spans, rule_ensemble, token_records, url_filter
+from grantlens.llm.samples import held_out
 from grantlens.session import checkpoint_dir
 
 
@@ -59,3 +60,40 @@ PAGE_RULES = (("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow",
 def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Allow or block the URL of every page."""
     return url_filter.judge_urls(_table(spark, base, "pages"), PAGE_RULES)
+
+
+def _judged(scores: DataFrame, limit: float) -> DataFrame:
+    return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+                         (F.col("score") >= limit).cast("int").alias("predicted"))
+
+
+GOOD_QUALITY, TOXIC = 0.7, 0.3
+
+
+def quality_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Score the quality of all documents, with the rules learned from their labels."""
+    docs = _table(spark, base, "documents")
+    return _judged(rule_ensemble.score_quality(docs, rule_ensemble.fit_rules(docs, _table(spark, base, "labels"))),
+                   GOOD_QUALITY)
+
+
+def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Score the toxicity of all documents after undoing obfuscated spelling."""
+    docs = _table(spark, base, "documents")
+    counts = deobfuscation.count_characters(docs)
+    weights = deobfuscation.learn_words(docs, _table(spark, base, "labels"), counts)
+    return _judged(deobfuscation.score_toxicity(docs, weights, counts), TOXIC)
+
+
+def languages(spark: SparkSession, base: str) -> DataFrame:
+    """Predict the language of all documents by compression."""
+    docs = _table(spark, base, "documents")
+    found = compression_language.predict_languages(docs, compression_language.learn_dictionaries(docs))
+    return found.withColumn("held_out", held_out(F.col("doc_id"))).select(
+        "doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The five nearest vectors to every fiftieth vector, among all vectors."""
+    vectors = _table(spark, base, "embeddings")
+    return permutation_index.search(vectors, vectors.where("vec_id % 50 = 0"))
