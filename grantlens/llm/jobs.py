@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlens.llm import line_cleaning as lines
-from grantlens.llm import compression_language, deobfuscation, packing, permutation_index, piece_spans, rule_ensemble, token_records, url_filter
+from grantlens.llm import compression_language, deobfuscation, group_join, packing, permutation_index, piece_spans, rule_ensemble, token_records, url_filter
 from grantlens.llm.samples import held_out
 from grantlens.session import checkpoint_dir
 
@@ -97,3 +97,8 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
     """The five nearest vectors to every fiftieth vector, among all vectors."""
     vectors = _table(spark, base, "embeddings")
     return permutation_index.search(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def similar_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Name the component of near copies that each document belongs to."""
+    return group_join.similar_components(_table(spark, base, "documents"))
