@@ -24,7 +24,8 @@ def _labels(spark: SparkSession, sf_dir: str) -> DataFrame:
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the rule ensemble finds good."""
     rules = rule_ensemble.fit_rules(docs, _labels(spark, sf_dir))
-    good = rule_ensemble.score_quality(docs, rules).where(f"score >= {GOOD_QUALITY}")
+    # Written first: a filter on the score would be pushed down and repeat the text statistics for every rule.
+    good = materialize(rule_ensemble.score_quality(docs, rules), "quality_scores").where(f"score >= {GOOD_QUALITY}")
     return docs.join(good.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 
