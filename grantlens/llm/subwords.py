@@ -11,21 +11,19 @@ from __future__ import annotations
 import functools
 import os
 import re
+import struct
 
 import numpy as np
 
 # Chunks the cache may hold before it is emptied, which bounds a worker's memory.
-CACHE_LIMIT = 600_000
+CACHE_LIMIT = 1_000_000
 
 # Letters that every normaliser used here leaves as they are, apart from case.
 _LOWER = "a-zß-öø-ÿ"
 _LETTERS = _LOWER + "A-ZÀ-ÖØ-Þ"
-_PLAIN = {
-    "space_kept": re.compile(rf"([ \n]?)([{_LETTERS}]+)([.,;:!?|]*)"),
-    "space_dropped": re.compile(rf"()([{_LOWER}]+)([.,;:!?|]*)"),
-}
-_SPACED = re.compile(rb"[ \n]*[^ \n]+|[ \n]+")
-_ODD_SPACE = re.compile(r"[^\S \n]")
+_PLAIN = {True: re.compile(rf" ?[{_LETTERS}]+"), False: re.compile(rf"[{_LOWER}]+")}
+_MARKS = (b",", b".", b";", b":", b"!", b"?")
+_ODD_SPACE = re.compile(r"[^\S \n]|  ")
 
 
 def _byte_letters() -> dict[int, str]:
@@ -38,8 +36,12 @@ def _byte_letters() -> dict[int, str]:
 _BYTE_LETTERS = _byte_letters()
 
 
-class ChunkEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, packed in ``bytes``."""
+class ChunkEncoder(dict):
+    """Encodes texts to little-endian unsigned 32-bit ids, packed in ``bytes``.
+
+    It holds the ids of the words seen.  Where the vocabulary keeps white space, an
+    entry is for the word with the blank before it.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -47,48 +49,48 @@ class ChunkEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.keeps_space = self.tokenizer.encode("a b", add_special_tokens=False).ids != \
-            self.tokenizer.encode("a  b", add_special_tokens=False).ids
-        self.plain = _PLAIN["space_kept" if self.keeps_space else "space_dropped"]
-        self.cache: dict[bytes, bytes] = {}
-
-    def _chunks(self, text: str) -> list[bytes]:
-        data = text.encode()
-        if not self.keeps_space:
-            return data.lower().split()
-        # A run of unusual white space can span chunks, so such texts stay whole.
-        return [data] if _ODD_SPACE.search(text) else _SPACED.findall(data)
-
-    def _pieces(self, part: str) -> list[int]:
-        return [t.id for t in self.tokenizer.model.tokenize(part.encode().decode("latin-1").translate(_BYTE_LETTERS))]
-
-    def _learn(self, chunks: set[bytes]) -> None:
-        """Encode chunks that the cache lacks: plain words by the model alone, others in full."""
-        rest = []
-        for chunk in chunks:
-            if found := self.plain.fullmatch(chunk.decode()):
-                space, word, marks = found.groups()
-                ids = self._pieces(" " + word) if space == " " else \
-                    (self._pieces("\n") if space else []) + self._pieces(word)
-                self.cache[chunk] = np.array(ids + (self._pieces(marks) if marks else []), "<u4").tobytes()
-            else:
-                rest.append(chunk)
-        encoded = self.tokenizer.encode_batch_fast([c.decode() for c in rest], add_special_tokens=False)
-        for chunk, one in zip(rest, encoded):
-            self.cache[chunk] = np.array(one.ids, "<u4").tobytes()
+        whole = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        self.keeps_space = whole("a b") != whole("a  b")
+        self.plain = _PLAIN[self.keeps_space]
+        self.marks = {mark: self._ids(mark.decode()) for mark in (*_MARKS, b"\n")}
+
+    def _ids(self, text: str) -> bytes:
+        """Ids of a text without white space inside: plain words by the model alone, others in full."""
+        if self.plain.fullmatch(text):
+            found = [t.id for t in self.tokenizer.model.tokenize(text.encode().decode("latin-1").translate(_BYTE_LETTERS))]
+        else:
+            found = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(found)}I", *found)
+
+    def __missing__(self, word: bytes) -> bytes:
+        """Encode a new word, its last mark and what follows a line break apart from it."""
+        if word[-1:] in _MARKS and word[-2:-1].isalpha():
+            ids = self[word[:-1]] + self.marks[word[-1:]]
+        elif self.keeps_space and (at := word.find(b"\n")) > 0 and word[at + 1:at + 2].isalpha():
+            return self[word[:at]] + self.marks[b"\n"] + self.encode(word[at + 1:].decode())
+        else:
+            ids = self._ids((" " if self.keeps_space else "") + word.decode())
+        if len(word) < 100:
+            self[word] = ids
+        return ids
 
     def encode(self, text: str | None) -> bytes:
         """Ids of the whole text; null encodes as the empty text."""
-        chunks = self._chunks(text or "")
-        cache = self.cache
-        if len(cache) > CACHE_LIMIT:
-            cache.clear()
-        if new := {c for c in chunks if c not in cache}:
-            self._learn(new)
-        ids = b"".join([cache[c] for c in chunks])
-        if len(chunks) == 1 and len(chunks[0]) > 1000:
-            del cache[chunks[0]]
-        return ids
+        if len(self) > CACHE_LIMIT:
+            self.clear()
+        data = (text or "").encode()
+        if not self.keeps_space:
+            return b"".join(map(self.__getitem__, data.lower().split()))
+        if not text or _ODD_SPACE.search(text):  # a run of white space can span words
+            return self._ids(text or "")
+        first, *words = data.split(b" ")
+        if b"\n" in first:
+            line, _, rest = first.partition(b"\n")
+            first = self._ids(line.decode()) + self.marks[b"\n"] + self.encode(rest.decode()) \
+                if line and rest[:1].isalpha() else self._ids(first.decode())
+        else:
+            first = self._ids(first.decode())
+        return first + b"".join(map(self.__getitem__, words))
 
 
 @functools.lru_cache(maxsize=4)
