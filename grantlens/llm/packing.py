@@ -44,13 +44,15 @@ def solve_counts(histogram: np.ndarray, combos: np.ndarray, rounds: int = 2000)
     target = histogram.astype(float)
     target[0] = 0
     scale = max(target.max(), 1.0)
-    target = target / scale
+    # A short tail left over still fits somewhere; a long one would waste a bundle.
+    weight = (np.arange(bins) / (bins - 1)) ** 2
+    target, matrix = target / scale * weight, matrix * weight[:, None]
     x, active = np.zeros(len(combos)), np.zeros(len(combos), bool)
     for _ in range(rounds):
         gain = matrix.T @ (target - matrix @ x)
         gain[active] = -np.inf
         best = int(gain.argmax())
-        if gain[best] < 1e-9:
+        if gain[best] < 1e-3:
             break
         active[best] = True
         while active.any():
