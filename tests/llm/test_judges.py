@@ -66,7 +66,7 @@ def test_line_measures_equal_plain_counts(odd_docs, odd_texts):
 def test_lines_are_removed_and_heavy_losses_rejected(spark):
     good = "\n".join(" ".join(f"word{i}{k}" for k in "abcdefghij") + "." for i in range(8))
     menu = "Home | News | Sport | About\nAll rights reserved.\nBuy!!! Now!!! Here!!!"
-    shout = "\n".join(f"BUY!! word{i}!! NOW!! this{i}!! offer!! ends!! soon!! go!!" for i in range(12))
+    shout = "\n".join(" ".join(f"BUY{i}{k}!!" for k in "abcdefgh") for i in range(12))
     docs = spark.createDataFrame([(1, f"{good}\n{menu}"), (2, f"Hello there.\n{shout}")], "doc_id long, text string")
     rows = {r.doc_id: r for r in line_cleaning.clean_lines(docs).collect()}
     assert rows[1].kept and rows[1].cleaned == good
