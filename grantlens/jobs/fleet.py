@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from grantlens.operators import fleet
+from grantlens.session import checkpoint_dir
 from grantlens.sources import catalog as catalog_source
+from grantlens.sources import loads
 from grantlens.sources.catalog import Catalog
 from grantlens.sources.tables import read_table
 
@@ -15,6 +19,12 @@ def catalog_scan(spark: SparkSession, base: str) -> DataFrame:
     return catalog_source.catalog_scan(spark, base)
 
 
+def catalog_load(spark: SparkSession, base: str, out_base: str | None = None) -> DataFrame:
+    """Load the dated exports into current tables under ``out_base`` (a new shared folder by default)."""
+    out_base = out_base or f"{checkpoint_dir(spark).rstrip('/')}/catalog-{uuid.uuid4().hex}"
+    return loads.load_exports(read_table(spark, base, "catalog_exports"), out_base)
+
+
 def fleet_inventory(spark: SparkSession, base: str) -> DataFrame:
     """Object and role counts of every cluster."""
     return fleet.fleet_inventory(Catalog.load(spark, base))

@@ -79,9 +79,8 @@ def activity_unknown_users(spark: SparkSession, base: str) -> DataFrame:
 
 
 def activity_anomaly_model(spark: SparkSession, base: str) -> DataFrame:
-    """Baseline of session load per cluster, hour of day and user, and z-scores of every sample."""
-    activity = _activity(spark, base)
-    return act.score_load(activity, act.fit_load_baseline(activity))
+    """Every user's hourly peak scored against the load of the weeks before the samples."""
+    return act.score_load(_activity(spark, base), act.fit_load(read_table(spark, base, "session_history")))
 
 
 def restart_detect(spark: SparkSession, base: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantlens.operators import reconcile, rules
 from grantlens.operators import specs as spec_ops
+from grantlens.session import materialize
 from grantlens.sources.catalog import Catalog
 from grantlens.sources.specs import spec_scan as _spec_scan
 from grantlens.sources.tables import read_table
@@ -16,7 +17,8 @@ def _scanned(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _valid(spark: SparkSession, base: str) -> DataFrame:
-    return spec_ops.valid_specs(_scanned(spark, base))
+    """Valid specs, written once: every phase of a change set reads them without decoding the files again."""
+    return materialize(spec_ops.valid_specs(materialize(_scanned(spark, base), "specs")), "valid_specs")
 
 
 def spec_scan(spark: SparkSession, base: str) -> DataFrame:

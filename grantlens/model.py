@@ -54,6 +54,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "probe_log": _schema(
         ("run_id", S), ("cluster_id", S), ("worker_id", L), ("seq", L), ("ts", TS),
         ("kind", S), ("server_start_ts", TS), ("detail", S), ("received_ts", TS)),
+    "catalog_exports": _schema(
+        ("export_id", L), ("cluster_id", S), ("exported_ts", TS), ("received_ts", TS), ("body", S)),
+    "session_history": _schema(("cluster_id", S), ("hour_ts", TS), ("usename", S), ("sessions", L)),
     "customer": _schema(("c_custkey", L), ("c_name", S), ("c_nationkey", I),
                         ("c_acctbal", T.DoubleType()), ("c_mktsegment", S)),
     "orders": _schema(("o_orderkey", L), ("o_custkey", L), ("o_orderstatus", S),

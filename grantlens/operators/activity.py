@@ -7,6 +7,9 @@ gauges: they are compared and averaged across samples, never summed.
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable, Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -170,48 +173,49 @@ def activity_unknown_users(activity: DataFrame, roles: DataFrame) -> DataFrame:
             .join(known, ["cluster_id", "usename"], "left_anti"))
 
 
-def user_sample_sessions(activity: DataFrame) -> DataFrame:
-    """(cluster_id, sample_ts, usename, sessions): distinct non-collector pids per user and sample."""
-    return (activity.filter(_not_collector())
-            .groupBy("cluster_id", "sample_ts", "usename")
-            .agg(F.count_distinct("pid").cast("bigint").alias("sessions")))
-
-
-def fit_load_baseline(activity: DataFrame) -> DataFrame:
-    """Normal session load per (cluster, UTC hour of day, user): mean and standard deviation.
+def fit_load(history: DataFrame) -> DataFrame:
+    """Normal hourly peak of sessions per (cluster, UTC hour of day, user): mean and standard deviation.
 
-    A user absent from a sample counts as 0 sessions in it: the mean divides by
-    the number of the cluster's samples in that hour of day, so no sample × user
-    grid is ever built.
+    ``history`` holds the most sessions of a user in each past hour, without rows for
+    hours that had none; those count as 0, since the mean divides by the cluster's days.
     """
-    per = user_sample_sessions(activity).withColumn("hour_of_day", F.hour("sample_ts"))
-    samples = (sample_sessions(activity).withColumn("hour_of_day", F.hour("sample_ts"))
-               .groupBy("cluster_id", "hour_of_day").agg(F.count(F.lit(1)).alias("hour_samples")))
-    sums = per.groupBy("cluster_id", "hour_of_day", "usename").agg(
-        F.sum("sessions").cast("double").alias("s1"),
-        F.sum(F.col("sessions") * F.col("sessions")).cast("double").alias("s2"))
-    out = sums.join(samples, ["cluster_id", "hour_of_day"], "inner")
-    mean = F.col("s1") / F.col("hour_samples")
-    var = F.greatest(F.col("s2") / F.col("hour_samples") - mean * mean, F.lit(0.0))
-    return out.select("cluster_id", "hour_of_day", "usename", "hour_samples",
-                      mean.alias("mean_sessions"), F.sqrt(var).alias("std_sessions"))
-
-
-def score_load(activity: DataFrame, baseline: DataFrame, threshold: float = 3.0,
-               min_std: float = 0.5) -> DataFrame:
-    """Score each (cluster, sample, user) load against the baseline with a z-score.
-
-    ``min_std`` keeps near-constant users from flagging on a single extra session.
+    past = history.groupBy("cluster_id", "hour_ts", "usename").agg(F.max("sessions").alias("n"))
+    days = past.groupBy("cluster_id").agg(F.count_distinct(F.to_date("hour_ts")).alias("days"))
+    sums = past.groupBy("cluster_id", F.hour("hour_ts").alias("hour_of_day"), "usename").agg(
+        F.sum("n").cast("double").alias("s1"), F.sum(F.col("n") * F.col("n")).cast("double").alias("s2"))
+    mean = F.col("s1") / F.col("days")
+    var = F.greatest(F.col("s2") / F.col("days") - mean * mean, F.lit(0.0))
+    return sums.join(days, "cluster_id").select("cluster_id", "hour_of_day", "usename", mean.alias("mean_sessions"),
+                                                F.sqrt(var).alias("std_sessions"))
+
+
+def score_load(activity: DataFrame, model: DataFrame, threshold: float = 4.0, min_std: float = 0.5) -> DataFrame:
+    """Each user's peak in every sampled hour against the normal load, as a z-score.
+
+    A user who is normally there but has no session in a sampled hour has a row with
+    0 sessions, so a drop to nothing is seen; one without history is compared with 0.
+    ``""`` stands for sessions without a user.  ``min_std`` keeps near-constant users
+    from flagging on a single extra session.
     """
-    per = user_sample_sessions(activity).withColumn("hour_of_day", F.hour("sample_ts"))
-    scored = per.join(baseline, ["cluster_id", "hour_of_day", "usename"], "left")
-    z = (F.col("sessions") - F.col("mean_sessions")) / F.greatest(F.col("std_sessions"), F.lit(min_std))
-    return scored.select(
-        "cluster_id", "sample_ts", "usename", "sessions", "mean_sessions", "std_sessions",
-        z.alias("z_score"), (F.abs(z) >= threshold).alias("is_anomaly"))
+    hour = F.date_trunc("hour", "sample_ts").alias("hour_ts")
+    user = F.coalesce("usename", F.lit("")).alias("usename")
+    peaks = (activity.filter(_not_collector()).groupBy("cluster_id", "sample_ts", user)
+             .agg(F.count_distinct("pid").alias("n")).groupBy("cluster_id", hour, "usename")
+             .agg(F.max("n").cast("bigint").alias("sessions")))
+    hours = activity.select("cluster_id", hour).distinct().withColumn("hour_of_day", F.hour("hour_ts"))
+    usual = hours.join(model, ["cluster_id", "hour_of_day"]).drop("hour_of_day")
+    zero = lambda name: F.coalesce(name, F.lit(0)).alias(name)
+    both = peaks.join(usual, ["cluster_id", "hour_ts", "usename"], "full").select(
+        "cluster_id", "hour_ts", "usename", *map(zero, ("sessions", "mean_sessions", "std_sessions")))
+    z = (F.col("sessions") - F.col("mean_sessions")) / F.greatest("std_sessions", F.lit(min_std))
+    return both.withColumn("z_score", z).withColumn("is_anomaly", F.abs("z_score") >= threshold)
 
 
-def newest_samples(activity: DataFrame, settle_seconds: int = 0) -> DataFrame:
+# Most rows of a sample arrive within this time.
+SETTLE_SECONDS = 60
+
+
+def newest_samples(activity: DataFrame, settle_seconds: int = SETTLE_SECONDS) -> DataFrame:
     """Rows of each cluster's newest complete sample.
 
     A sample is complete once the cluster has delivered rows received at least
@@ -233,7 +237,7 @@ DEFAULT_WATCH_SQL = (
 
 
 def watch_query(activity: DataFrame, sql: str | None = None, view: str = "activity",
-                settle_seconds: int = 0) -> DataFrame:
+                settle_seconds: int = SETTLE_SECONDS) -> DataFrame:
     """Evaluate user SQL over the newest complete sample of each cluster.
 
     The rows are exposed to the SQL as the temporary view ``view``; an empty SQL
@@ -242,3 +246,17 @@ def watch_query(activity: DataFrame, sql: str | None = None, view: str = "activi
     text = sql if sql and sql.strip() else DEFAULT_WATCH_SQL
     newest_samples(activity, settle_seconds).createOrReplaceTempView(view)
     return activity.sparkSession.sql(text)
+
+
+def watch(read: Callable[[], DataFrame], interval_seconds: float = 0, sql: str | None = None,
+          settle_seconds: int = SETTLE_SECONDS) -> Iterator[DataFrame]:
+    """Results of :func:`watch_query` over freshly read rows: one, or one every ``interval_seconds`` without end."""
+    if interval_seconds < 0:
+        raise ValueError("the refresh interval must not be negative")
+
+    def results() -> Iterator[DataFrame]:
+        yield watch_query(read(), sql, settle_seconds=settle_seconds)
+        while interval_seconds:
+            time.sleep(interval_seconds)
+            yield watch_query(read(), sql, settle_seconds=settle_seconds)
+    return results()

@@ -69,7 +69,7 @@ def dangling_references(cat: Catalog) -> DataFrame:
 
 def request_scope_check(cat: Catalog, requests: DataFrame) -> DataFrame:
     """Whether each tool request's cluster, database and named roles exist."""
-    req = requests.select("request_id", "tool", "database", "roles",
+    req = requests.select("request_id", "tool", F.trim("database").alias("database"), "roles",
                           cluster_of(F.col("host"), F.col("port")).alias("cluster_id"))
     clusters = cat.roles.select("cluster_id").distinct().withColumn("cluster_known", F.lit(True))
     dbs = cat.databases.select("cluster_id", F.col("db_name").alias("database")).distinct().withColumn(
@@ -87,6 +87,6 @@ def request_scope_check(cat: Catalog, requests: DataFrame) -> DataFrame:
     return out.select(
         "request_id", "tool", "cluster_id",
         F.coalesce("cluster_known", F.lit(False)).alias("cluster_known"),
-        ((F.trim("database") == "") | F.coalesce("db_found", F.lit(False))).alias("database_known"),
+        ((F.col("database") == "") | F.coalesce("db_found", F.lit(False))).alias("database_known"),
         F.when(is_validate, F.coalesce("named", F.lit(0))).cast("bigint").alias("roles_named"),
         F.when(is_validate, F.coalesce("missing", F.lit(0))).cast("bigint").alias("roles_missing"))

@@ -74,7 +74,7 @@ def membership_edges(roles: DataFrame, members: DataFrame, respect_inherit: bool
                     F.col("parent_oid").alias("dst")).distinct()
 
 
-def reachability(seeds: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def reachability(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """Every (cluster_id, root, node) reachable from ``seeds`` along ``edges``.
 
     ``seeds`` holds (cluster_id, root, node) start pairs.  Semi-naive iteration:
@@ -85,13 +85,18 @@ def reachability(seeds: DataFrame, edges: DataFrame, max_rounds: int = 64) -> Da
     is a union of written pieces), and gives the planner their measured sizes,
     so it broadcasts the edges or the pairs found so far only while their files
     are under the broadcast threshold and shuffles them beyond it.  Each round
-    is one write; an empty frontier ends the loop.  Raises if the graph is
-    deeper than ``max_rounds``.
+    is one write; an empty frontier ends the loop.  Chains of any length work:
+    from the ninth round on, every fourth round also joins the edges with
+    themselves, so that each later round goes twice as far.
     """
     edges = materialize(edges.withColumnRenamed("src", "node"), "closure-edges")
     frontier = materialize(seeds.select("cluster_id", "root", "node").distinct(), "closure-frontier")
     found = [frontier]
-    for _ in range(max_rounds):
+    while True:
+        if len(found) > 8 and len(found) % 4 == 1:
+            onward = edges.select("cluster_id", F.col("node").alias("dst"), F.col("dst").alias("far"))
+            longer = edges.join(onward, ["cluster_id", "dst"]).select("cluster_id", "node", F.col("far").alias("dst"))
+            edges = materialize(edges.unionByName(longer).distinct(), "closure-edges")
         reached = reduce(DataFrame.unionByName, found)
         step = (frontier.join(edges, ["cluster_id", "node"], "inner")
                 .select("cluster_id", "root", F.col("dst").alias("node")).distinct()
@@ -100,7 +105,6 @@ def reachability(seeds: DataFrame, edges: DataFrame, max_rounds: int = 64) -> Da
         if frontier.isEmpty():
             return reached
         found.append(frontier)
-    raise RuntimeError(f"membership graph deeper than {max_rounds} rounds")
 
 
 def closure_oids(roles: DataFrame, members: DataFrame, seeds: DataFrame | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Catalog snapshots of a fleet: loading, de-duplication, scan report and sink."""
+"""Catalog snapshots of a fleet: loading, de-duplication and scan report."""
 
 from __future__ import annotations
 
@@ -7,8 +7,8 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantlens.model import CATALOG_TABLES, KEYS, SCHEMAS
-from grantlens.sources.tables import read_table, table_path
+from grantlens.model import CATALOG_TABLES, KEYS
+from grantlens.sources.tables import read_table
 
 
 @dataclass(frozen=True)
@@ -71,53 +71,3 @@ def scan_report(tables: dict[str, DataFrame]) -> DataFrame:
 def catalog_scan(spark: SparkSession, base: str) -> DataFrame:
     """Scan report of the catalog exports under ``base``."""
     return scan_report({t: read_table(spark, base, t) for t in CATALOG_TABLES})
-
-
-def read_cluster_exports(spark: SparkSession, exports: dict[str, str], table: str
-                         ) -> tuple[DataFrame | None, list[tuple[str, str, str]]]:
-    """Read one catalog table from per-cluster export folders.
-
-    ``exports`` maps cluster_id to the folder holding that cluster's export.  A
-    folder whose file is missing or whose columns do not match the declared
-    schema is reported as ``(cluster_id, table, error)`` and skipped; the other
-    clusters are still read.  Only file footers are touched here.
-    """
-    schema = SCHEMAS[table]
-    good, errors = [], []
-    for cluster_id, folder in exports.items():
-        path = table_path(folder, table)
-        try:
-            found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
-            missing = [f.name for f in schema.fields if f.name not in found]
-            wrong = [f.name for f in schema.fields if f.name in found and found[f.name] != f.dataType]
-            if missing or wrong:
-                raise ValueError(f"missing columns {missing}, mistyped columns {wrong}")
-            df = spark.read.schema(schema).parquet(path).filter(F.col("cluster_id") == cluster_id)
-            good.append(df)
-        except Exception as exc:  # an unreadable export must not stop the fleet scan
-            errors.append((cluster_id, table, str(exc).splitlines()[0][:500]))
-    union = None
-    for df in good:
-        union = df if union is None else union.unionByName(df)
-    return union, errors
-
-
-def write_catalog(catalog: Catalog, out_base: str) -> None:
-    """Write de-duplicated catalog tables partitioned by cluster_id.
-
-    Dynamic partition overwrite replaces only the clusters present in this
-    export, so reloading one cluster leaves the others untouched.
-    """
-    spark = catalog.roles.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        for f, table in zip(fields(catalog), CATALOG_TABLES):
-            df = getattr(catalog, f.name)
-            # Salt the partition key so one huge cluster is written by several
-            # tasks instead of one.
-            salt = F.pmod(F.xxhash64(*KEYS[table]), F.lit(8))
-            (df.repartition(F.col("cluster_id"), salt).write.mode("overwrite")
-             .partitionBy("cluster_id").parquet(table_path(out_base, table)))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)

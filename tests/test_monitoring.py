@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from grantlens.operators import activity, probes
 from grantlens.sources.tables import read_table
 from tests.builders import df
@@ -130,10 +132,10 @@ def test_watch_waits_for_a_sample_to_settle(spark):
             _sample("c1", t1, 1, "u", "active", received_ts=t1 + dt.timedelta(seconds=1)),
             _sample("c1", t1, 2, "v", "idle", received_ts=t1 + dt.timedelta(seconds=1))]
     log = df(spark, "activity_samples", rows)
-    assert {r.sample_ts for r in activity.watch_query(log).collect()} == {t1}
-    settled = activity.watch_query(log, settle_seconds=5).collect()
+    assert {r.sample_ts for r in activity.watch_query(log, settle_seconds=0).collect()} == {t1}
+    settled = activity.watch_query(log).collect()
     assert [(r.sample_ts, r.usename, r.sessions) for r in settled] == [(T0, "u", 1)]
-    custom = activity.watch_query(log, "SELECT count(*) AS n FROM activity").collect()
+    custom = activity.watch_query(log, "SELECT count(*) AS n FROM activity", settle_seconds=0).collect()
     assert custom[0].n == 2
 
 
@@ -193,16 +195,22 @@ def test_session_quantiles_lie_within_one_percent_of_exact_ranks(spark, sf_mid):
             assert lo - slack <= exact <= hi + slack, (r.cluster_id, q, v)
 
 
-def test_load_model_flags_held_out_spikes_only(spark):
-    # Made-up load: user "u" runs 2-4 sessions at 10:00 each day; two held-out days carry spikes.
-    train, test = [], []
-    for day in range(30):
-        ts = dt.datetime(2026, 1, 1, 10, 0) + dt.timedelta(days=day)
-        train += [_sample("c1", ts, pid, "u", "active") for pid in range(2 + day % 3)]
-    spikes = {dt.datetime(2026, 3, 1, 10, 0): 25, dt.datetime(2026, 3, 2, 10, 0): 3,
-              dt.datetime(2026, 3, 3, 10, 0): 30}
-    for ts, n in spikes.items():
-        test += [_sample("c1", ts, pid, "u", "active") for pid in range(n)]
-    model = activity.fit_load_baseline(df(spark, "activity_samples", train))
-    scored = {r.sample_ts: r.is_anomaly for r in activity.score_load(df(spark, "activity_samples", test), model).collect()}
-    assert scored == {ts: n > 10 for ts, n in spikes.items()}
+def test_watch_refreshes_on_an_interval(spark):
+    log = df(spark, "activity_samples", [_sample("c1", T0, 1, "u", "active", received_ts=T0 + dt.timedelta(seconds=90))])
+    assert [len(r.collect()) for r in activity.watch(lambda: log)] == [1]
+    again = activity.watch(lambda: log, interval_seconds=0.01)
+    assert [len(next(again).collect()) for _ in range(3)] == [1, 1, 1]
+    with pytest.raises(ValueError):
+        activity.watch(lambda: log, interval_seconds=-1)
+
+
+def test_load_model_flags_spikes_and_silence(spark):
+    # Made-up load: at 10:00 each day "u" runs 2-4 sessions and sessions without a user 5.
+    past = [("c1", dt.datetime(2026, 1, 1, 10) + dt.timedelta(days=d), u, n) for d in range(30) for u, n in (("u", 2 + d % 3), ("", 5))]
+    model = activity.fit_load(spark.createDataFrame(past + past[:3], "cluster_id string, hour_ts timestamp, usename string, sessions long"))
+    days = {1: (25, 5), 2: (3, 5), 3: (3, 0)}
+    rows = [_sample("c1", dt.datetime(2026, 3, d, 10, 5), pid, "u" if pid < u else None, "active")
+            for d, (u, none) in days.items() for pid in range(u + none)]
+    found = {(r.hour_ts.day, r.usename): (r.sessions, r.is_anomaly) for r in activity.score_load(df(spark, "activity_samples", rows), model).collect()}
+    assert found == {(1, "u"): (25, True), (1, ""): (5, False), (2, "u"): (3, False), (2, ""): (5, False),
+                     (3, "u"): (3, False), (3, ""): (0, True)}

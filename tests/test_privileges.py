@@ -185,3 +185,12 @@ def test_repeated_export_rows_change_nothing(spark):
                    validate_request(spark, 1, "a")).effective_privileges()
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
     assert df(spark, "catalog_roles", tables["roles"]).count() == 2
+
+
+def test_chains_and_cycles_of_any_length(spark):
+    from grantlens.operators.roles import membership_cycles, role_closure
+    edge = lambda a, b: dict(cluster_id=C, member_oid=a, parent_oid=b)
+    chain = catalog(spark, roles=[role(i, f"r{i}") for i in range(201)], members=[edge(i, i + 1) for i in range(200)])
+    assert role_closure(chain.roles, chain.members).count() == 201 * 202 // 2
+    ring = catalog(spark, roles=[role(i, f"r{i}") for i in range(100)], members=[edge(i, (i + 1) % 100) for i in range(100)])
+    assert [r.cycle_size for r in membership_cycles(ring.roles, ring.members).collect()] == [100] * 100

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
-from grantlens.sources.catalog import Catalog, read_cluster_exports, scan_report, write_catalog
+from grantlens.sources.catalog import scan_report
+from grantlens.sources.loads import load_exports, read_catalog, read_current, write_catalog
 from grantlens.sources.specs import spec_scan
 from grantlens.operators.specs import write_ingested
 from tests.builders import C, catalog, df, role
@@ -27,21 +29,37 @@ def test_reload_replaces_only_the_clusters_present(spark):
     write_catalog(first, out)
     second = catalog(spark, roles=[role(1, "a2"), role(2, "b")])
     write_catalog(second, out)
-    back = Catalog.load(spark, out).roles
+    back = read_catalog(spark, out).roles
     got = sorted((r.cluster_id, r.role_name) for r in back.collect())
     assert got == [(C, "a2"), (C, "b"), ("other:1", "x")]
 
 
-def test_unreadable_cluster_export_is_reported_and_skipped(spark):
-    good = tempfile.mkdtemp(prefix="export-good-")
-    df(spark, "catalog_roles", [role(1, "a")]).write.mode("overwrite").parquet(os.path.join(good, "catalog_roles.parquet"))
-    bad = tempfile.mkdtemp(prefix="export-bad-")
-    spark.createDataFrame([(1,)], "role_oid string").write.mode("overwrite").parquet(
-        os.path.join(bad, "catalog_roles.parquet"))
-    missing = os.path.join(bad, "nothing-here")
-    table, errors = read_cluster_exports(spark, {C: good, "bad:1": bad, "gone:1": missing}, "catalog_roles")
-    assert [r.role_name for r in table.collect()] == ["a"]
-    assert sorted(e[0] for e in errors) == ["bad:1", "gone:1"]
+def test_reload_leaves_no_revoked_membership(spark):
+    out = tempfile.mkdtemp(prefix="catalog-sink-")
+    edge = dict(cluster_id=C, member_oid=1, parent_oid=2)
+    write_catalog(catalog(spark, roles=[role(1, "a"), role(2, "b")], members=[edge, dict(edge, cluster_id="other:1")]), out)
+    write_catalog(catalog(spark, roles=[role(1, "a"), role(2, "b")]), out)
+    assert [r.cluster_id for r in read_catalog(spark, out).members.collect()] == ["other:1"]
+
+
+def test_exports_load_alike_in_any_order(spark):
+    # Made-up exports: the newest readable one of each cluster counts.
+    body = lambda names, edges: json.dumps({"roles": [{"oid": i, "name": n} for i, n in enumerate(names)],
+                                            "members": [{"member": a, "parent": b} for a, b in edges], "relations": []})
+    day = lambda n: dt.datetime(2026, 1, n)
+    rows = [(1, "a:1", day(1), body("xyx", [(0, 1)])), (2, "a:1", day(2), body("xy", [])), (3, "a:1", day(3), body("x", [])[:-9]),
+            (4, "b:1", day(1), body("z", [(0, 0), (0, 0)])), (5, "b:1", day(2), '{"roles": [], "members": []}'),
+            (6, "b:1", day(3), '{"roles": {}, "members": [], "relations": []}'), (7, "c:1", day(1), "[]")]
+    table = df(spark, "catalog_exports", [dict(zip(("export_id", "cluster_id", "exported_ts", "body"), r)) for r in rows])
+    once, parts = (tempfile.mkdtemp(prefix="exports-") for _ in range(2))
+    report = {r.export_id: tuple(r)[2:] for r in load_exports(table, once).collect()}
+    bad = ("unreadable", None, None, None)
+    assert report == {1: ("superseded", 3, 1, 0), 2: ("current", 2, 0, 0), 3: bad, 4: ("current", 1, 1, 0), 5: bad, 6: bad, 7: bad}
+    for n in (2, 3, 1):
+        load_exports(table, parts, day=day(n).date())
+    for name in ("roles", "members"):
+        got = [sorted(map(tuple, read_current(spark, out, name).collect()), key=repr) for out in (once, parts)]
+        assert got[0] == got[1] and len(got[0]) == {"roles": 3, "members": 1}[name]
 
 
 def test_ingestion_writes_valid_and_rejected_without_passwords(spark):
