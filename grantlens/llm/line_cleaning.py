@@ -25,6 +25,16 @@ def words_of(text: Column) -> Column:
     return F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, _BLANK + "+"))
 
 
+# What any failing line holds; texts without it need no look at their lines.
+_MARKS, _LINKS = "[#*$%&<>{}=~^\\\\]+|!!+|\\?\\?+", "[|»›•·]"
+_PHRASES = "(?i)\\b(?:" + "|".join(BOILERPLATE) + ")"
+
+
+def _letters(text: Column) -> Column:
+    """Characters that are no blanks."""
+    return F.length(text) - F.regexp_count(text, F.lit(_BLANK))
+
+
 def bad_line(line: Column, max_marks: float, min_links: int) -> Column:
     """True for a line that fails a rule; a line without words passes.
 
@@ -33,10 +43,8 @@ def bad_line(line: Column, max_marks: float, min_links: int) -> Column:
     Boilerplate: a short line that holds one of the known phrases.
     """
     count = lambda pattern: F.regexp_count(line, F.lit(pattern))
-    words = count("[^ \\t-\\r]+")
-    marks = count("[#*$%&<>{}=~^\\\\]+|!!+|\\?\\?+")
-    links = count("[|»›•·]")
-    phrase = F.lower(line).rlike("|".join(BOILERPLATE))
+    words, marks, links = count("[^ \\t-\\r]+"), count(_MARKS), count(_LINKS)
+    phrase = line.rlike(_PHRASES)
     return (words > 0) & ((marks > max_marks * words) | ((links >= min_links) & (words <= 3 * links + 3))
                           | (phrase & (words <= 40)))
 
@@ -66,7 +74,7 @@ def clean_lines(docs: DataFrame, max_loss: float = 0.5, max_marks: float = 0.25,
             F.array().cast("array<struct<h:bigint,i:int>>"))
     counted = base.select(
         "doc_id", "text", "lines", n.cast("long").alias("n_words"),
-        F.length(F.translate("text", BLANKS, "")).cast("long").alias("word_chars"),
+        _letters(F.col("text")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         lines.alias("worded"), F.array_sort(windows).alias("windows"))
     same = lambda w, at: F.coalesce(F.get("windows", at)["h"] == w["h"], F.lit(False))
@@ -75,15 +83,16 @@ def clean_lines(docs: DataFrame, max_loss: float = 0.5, max_marks: float = 0.25,
         "doc_id", "text", "n_words", "word_chars", "n_symbols",
         (F.size("worded") - F.size(F.array_distinct("worded"))).cast("long").alias("n_dup_lines"),
         repeats.alias("repeats"),
-        F.filter("lines", lambda x: ~bad_line(x, max_marks, min_links)).alias("good"))
+        F.when(F.col("text").rlike(f"{_MARKS}|{_LINKS}|{_PHRASES}"),
+               F.filter("lines", lambda x: ~bad_line(x, max_marks, min_links))).otherwise(F.col("lines")).alias("good"),
+        F.size("lines").alias("n_lines"))
     # Each repeated window covers three words, or as many as lie before the next one.
     covered = F.aggregate(F.transform("repeats", lambda p, k: F.least(F.lit(3), F.coalesce(
         F.get("repeats", k + 1) - p, F.lit(3)))), F.lit(0), lambda a, b: a + b)
     result = found.select("doc_id", "text", "n_words", "word_chars", "n_symbols", "n_dup_lines",
-                          covered.cast("long").alias("n_repeat_words"), F.array_join("good", "\n").alias("cleaned"))
+                          covered.cast("long").alias("n_repeat_words"), F.array_join("good", "\n").alias("cleaned"), (F.size("good") == F.col("n_lines")).alias("whole"))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    lost = F.when(F.col("word_chars") == 0, 0.0).otherwise(
-        1 - F.length(F.translate("cleaned", BLANKS, "")) / F.col("word_chars"))
+    lost = F.when(F.col("whole") | (F.col("word_chars") == 0), 0.0).otherwise(1 - _letters(F.col("cleaned")) / F.col("word_chars"))
     return result.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          failed.alias("base_failed"), lost.alias("lost_share"),
                          (~failed & (lost <= max_loss)).alias("kept"), "cleaned")
