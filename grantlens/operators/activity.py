@@ -193,7 +193,8 @@ def score_load(activity: DataFrame, model: DataFrame, threshold: float = 4.0, mi
     """Each user's peak in every sampled hour against the normal load, as a z-score.
 
     A user who is normally there but has no session in a sampled hour has a row with
-    0 sessions, so a drop to nothing is seen; one without history is compared with 0.
+    0 sessions, so a drop to nothing is seen.  A user without any history in the
+    cluster has no normal load: the score is null and the row is no anomaly.
     ``""`` stands for sessions without a user.  ``min_std`` keeps near-constant users
     from flagging on a single extra session.
     """
@@ -205,10 +206,13 @@ def score_load(activity: DataFrame, model: DataFrame, threshold: float = 4.0, mi
     hours = activity.select("cluster_id", hour).distinct().withColumn("hour_of_day", F.hour("hour_ts"))
     usual = hours.join(model, ["cluster_id", "hour_of_day"]).drop("hour_of_day")
     zero = lambda name: F.coalesce(name, F.lit(0)).alias(name)
-    both = peaks.join(usual, ["cluster_id", "hour_ts", "usename"], "full").select(
-        "cluster_id", "hour_ts", "usename", *map(zero, ("sessions", "mean_sessions", "std_sessions")))
+    known = model.select("cluster_id", "usename", F.lit(True).alias("known")).distinct()
+    both = peaks.join(usual, ["cluster_id", "hour_ts", "usename"], "full").join(known, ["cluster_id", "usename"], "left").select(
+        "cluster_id", "hour_ts", "usename", zero("sessions"),
+        *(F.when(F.col("known"), zero(name)).alias(name) for name in ("mean_sessions", "std_sessions")))
     z = (F.col("sessions") - F.col("mean_sessions")) / F.greatest("std_sessions", F.lit(min_std))
-    return both.withColumn("z_score", z).withColumn("is_anomaly", F.abs("z_score") >= threshold)
+    z = F.when(F.col("mean_sessions").isNotNull(), z)
+    return both.withColumn("z_score", z).withColumn("is_anomaly", F.coalesce(F.abs("z_score") >= threshold, F.lit(False)))
 
 
 # Most rows of a sample arrive within this time.

@@ -211,6 +211,7 @@ def test_load_model_flags_spikes_and_silence(spark):
     days = {1: (25, 5), 2: (3, 5), 3: (3, 0)}
     rows = [_sample("c1", dt.datetime(2026, 3, d, 10, 5), pid, "u" if pid < u else None, "active")
             for d, (u, none) in days.items() for pid in range(u + none)]
+    rows += [_sample("c1", dt.datetime(2026, 3, 2, 10, 5), 90 + i, "newcomer", "active") for i in range(9)]
     found = {(r.hour_ts.day, r.usename): (r.sessions, r.is_anomaly) for r in activity.score_load(df(spark, "activity_samples", rows), model).collect()}
     assert found == {(1, "u"): (25, True), (1, ""): (5, False), (2, "u"): (3, False), (2, ""): (5, False),
-                     (3, "u"): (3, False), (3, ""): (0, True)}
+                     (3, "u"): (3, False), (3, ""): (0, True), (2, "newcomer"): (9, False)}
