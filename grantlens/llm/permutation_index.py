@@ -1,10 +1,12 @@
-"""Approximate nearest neighbours by a permutation index.
+"""Nearest neighbours by a permutation index.
 
 Every vector is represented by its nearest pivots in order of nearness, and is
 posted in the inverted files of the first few.  A query opens the files of its own
-nearest pivots, ranks what it finds there by the footrule distance between the
-two orders, and reranks the best by exact cosine.  The index is kept in blocks of
-rows, and the queries in blocks too, so that no task holds either table whole.
+nearest pivots and ranks what it finds there by the footrule distance between the
+two orders.  The cosines of the best set a bar, and every further row that may reach
+it is compared too: a row is only left out if its angle to a pivot proves it too far
+away.  So the result is exact however the vectors lie.  The index is kept in blocks
+of rows, and the queries in blocks too, so that no task holds either table whole.
 """
 
 from __future__ import annotations
@@ -21,6 +23,9 @@ from grantlens.session import materialize
 # Indexed rows and queries that a task handles at once.
 BLOCK_ROWS, QUERY_ROWS = 8192, 4096
 
+# More than rounding can change an angle or a cosine by.
+ANGLE_ERROR, COSINE_ERROR = 1e-6, 1e-12
+
 
 def usable(vector: Column) -> Column:
     """True for vectors that have a direction: no null, no non-finite and not only zero components."""
@@ -42,11 +47,16 @@ def spread_pivots(units: np.ndarray, most: int) -> np.ndarray:
     return np.array(kept)
 
 
+def angles(cosines: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(cosines, -1, 1))
+
+
 class PivotFiles:
     """One block of the index: the pivots' inverted files and each row's places of the pivots."""
 
     def __init__(self, units: np.ndarray, pivots: np.ndarray, length: int, files: int):
-        self.pivots, self.length, self.open = pivots, min(length, len(pivots)), files
+        self.units, self.pivots, self.length, self.open = units, pivots, min(length, len(pivots)), files
+        self.angles = angles(pivots @ units.T)
         order = pivot_order(units, pivots)
         self.places = self._places(order)
         posted = order[:, :files]
@@ -62,7 +72,10 @@ class PivotFiles:
         return np.minimum(places, self.length)
 
     def candidates(self, unit: np.ndarray, most: int, least: int) -> np.ndarray:
-        """The ``most`` rows nearest by footrule in the opened files; all rows' files open for under ``least``."""
+        """The ``most`` rows nearest by footrule in the opened files; all rows' files open for under ``least``.
+
+        Vectors shorter than the orders are compared faster than these, so all their rows are taken.
+        """
         order = pivot_order(unit[None], self.pivots)
         seen = np.zeros(len(self.places), bool)
         for pivot in order[0, :self.open]:
@@ -70,11 +83,28 @@ class PivotFiles:
         rows = np.flatnonzero(seen)
         if len(rows) < least:
             rows = np.arange(len(seen))
-        if len(rows) > most:
+        if len(rows) > most and len(unit) > self.length:
             footrule = np.abs(self.places[rows] - self._places(order)).sum(1, dtype=np.int64)
             rows = rows[np.argpartition(footrule, most)[:most]]
         return rows
 
+    def _cosines(self, rows: np.ndarray, unit: np.ndarray) -> np.ndarray:
+        """Picking out most of the rows would take longer than comparing all."""
+        return (self.units @ unit)[rows] if 2 * len(rows) > len(self.units) else self.units[rows] @ unit
+
+    def nearest(self, unit: np.ndarray, k: int, most: int) -> np.ndarray:
+        """All rows at least as near as the ``k``-th nearest; ``most`` candidates set the first bar."""
+        cosines = self._cosines(self.candidates(unit, most, k), unit)
+        bar = np.partition(cosines, -k)[-k] if len(cosines) > k else cosines.min()
+        # By the triangle inequality, two vectors differ at least as much as their angles to any pivot.
+        to_pivots = angles(self.pivots @ unit)
+        pivot = to_pivots.argmin()
+        rows = np.flatnonzero(np.abs(self.angles[pivot] - to_pivots[pivot]) <= angles(bar) + ANGLE_ERROR)
+        cosines = self._cosines(rows, unit)
+        if len(rows) > k:
+            bar = np.partition(cosines, -k)[-k]
+        return rows[cosines >= bar - COSINE_ERROR]
+
 
 def _lengths(vectors: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     raw = np.stack(vectors.to_numpy()).astype(np.float64)
@@ -91,7 +121,8 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5, pivots: int = 256
     query gets all candidates if there are fewer than ``k``.  Unusable vectors (see
     :func:`usable`) and those not of the commonest length take no part; repeated rows
     count once; other columns are ignored.  The ``pivots`` come from a sample of the vectors,
-    every row is indexed, and ``rerank`` rows of each block are compared exactly.
+    every row is indexed, and the ``rerank`` most promising rows of each block decide how
+    near a row must be; none that is as near is missed.
     """
     spark = vectors.sparkSession
     names = lambda rows: rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector")) \
@@ -125,7 +156,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5, pivots: int = 256
             ids = rows["ids"].to_numpy()
             firsts = np.array([one[0] for one in ids])
             for query, vector, size in zip(probes["query"], asked_raw, asked_norm):
-                near = index.candidates(vector / size, rerank, k + 1)
+                near = index.nearest(vector / size, k + 1, rerank)
                 score = (raw[near] * vector).sum(1) / (norm[near] * size)
                 for i in np.lexsort((firsts[near], -score))[:k + 1]:
                     found += [(query, one, score[i]) for one in ids[near[i]]]

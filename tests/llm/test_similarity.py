@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from grantlens.llm import group_join, permutation_index
 from tests.llm.conftest import SCHEMA, invented_text
@@ -70,6 +71,19 @@ def test_neighbours_reach_the_recall_and_are_scored_exactly(spark):
     assert hits >= 0.9 * 5 * 30 and {r.query_id for r in found} == set(range(0, 1500, 50))
 
 
+@pytest.mark.parametrize("clusters", [1, 3])
+def test_neighbours_within_tight_clusters(spark, clusters):
+    made = np.random.default_rng(2)
+    vectors = made.normal(size=(clusters, 32))[np.arange(6000) % clusters] + 0.02 * made.normal(size=(6000, 32))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    found = permutation_index.search(table, table.where("vec_id % 200 = 0")).collect()
+    for query in range(0, 6000, 200):
+        near = unit @ unit[query]
+        near[query] = -2
+        assert [r.vec_id for r in sorted(found) if r.query_id == query] == np.argsort(-near)[:5].tolist()
+
+
 def test_few_and_no_vectors(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 1.0])], "vec_id long, embedding array<double>")
     found = sorted(permutation_index.search(table, table.where("vec_id = 0")).collect())
