@@ -62,12 +62,20 @@ class ChunkEncoder(dict):
             found = self.tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(found)}I", *found)
 
+    def _lines(self, stretch: bytes) -> bytes:
+        """Ids of a stretch without blanks, line by line as long as a letter follows the line break."""
+        found, start = [], 0
+        while (end := stretch.find(b"\n", start)) > start and stretch[end + 1:end + 2].isalpha():
+            found += [self._ids(stretch[start:end].decode()), self.marks[b"\n"]]
+            start = end + 1
+        return b"".join([*found, self._ids(stretch[start:].decode())])
+
     def __missing__(self, word: bytes) -> bytes:
         """Encode a new word, its last mark and what follows a line break apart from it."""
         if word[-1:] in _MARKS and word[-2:-1].isalpha():
             ids = self[word[:-1]] + self.marks[word[-1:]]
         elif self.keeps_space and (at := word.find(b"\n")) > 0 and word[at + 1:at + 2].isalpha():
-            return self[word[:at]] + self.marks[b"\n"] + self.encode(word[at + 1:].decode())
+            return self[word[:at]] + self.marks[b"\n"] + self._lines(word[at + 1:])
         else:
             ids = self._ids((" " if self.keeps_space else "") + word.decode())
         if len(word) < 100:
@@ -84,13 +92,7 @@ class ChunkEncoder(dict):
         if not text or _ODD_SPACE.search(text):  # a run of white space can span words
             return self._ids(text or "")
         first, *words = data.split(b" ")
-        if b"\n" in first:
-            line, _, rest = first.partition(b"\n")
-            first = self._ids(line.decode()) + self.marks[b"\n"] + self.encode(rest.decode()) \
-                if line and rest[:1].isalpha() else self._ids(first.decode())
-        else:
-            first = self._ids(first.decode())
-        return first + b"".join(map(self.__getitem__, words))
+        return self._lines(first) + b"".join(map(self.__getitem__, words))
 
 
 @functools.lru_cache(maxsize=4)

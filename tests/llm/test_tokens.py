@@ -11,7 +11,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from grantlens.llm import packing, piece_spans, token_records
+from grantlens.llm import packing, piece_spans, subwords, token_records
 from grantlens.session import checkpoint_dir
 
 
@@ -85,6 +85,14 @@ def test_token_files_round_trip(spark, odd_docs, odd_texts, vocabulary):
     assert last[0] > first[0]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_long_lists_of_one_word_lines(vocabulary, name):
+    lines = "\n".join(f"{w}{'abc'[i % 3]}" for i, w in enumerate(["Apple", "pear,", "fig."] * 2000))
+    texts = [lines, "The list: " + lines, lines + "\n\n" + lines + "\n"]
+    model = subwords.ChunkEncoder(vocabulary(name))
+    assert [model.encode(t) + _packed([2]) for t in texts] == [_packed(ids) for ids in _library_ids(vocabulary(name), texts)]
+
+
 def test_damaged_records_are_refused():
     record = token_records.frame(7, np.array([1, 70_000], "<u4"))
     doc_id, ids = token_records.read_record(io.BytesIO(record))
