@@ -24,10 +24,12 @@ READINGS = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g
 
 _LETTER = r"[^\W\d_]"
 _SIGNS = r"0-9@$!|+(€*"
-SPACED = re.compile(rf"\b{_LETTER}(?:[ .\-_*]{_LETTER}\b){{2,}}")  # s p a c e d letters
-# In a word without blanks: a sign before a letter, or a stretched letter.
-WRITTEN = re.compile(rf"[{_SIGNS}]{_LETTER}|({_LETTER})\1\1")
+_UNIT, _GAP = r"(?:[^\W_]|[@$!|+(€])", r"[ .\-_*]"
+SPACED = re.compile(rf"(?<![^\W_]){_UNIT}(?:{_GAP}{_UNIT}(?![^\W_])){{2,}}")  # s p a c e d letters or signs
+# In a word without blanks: a sign beside a letter, or a stretched letter.  A last "!" only ends the sentence.
+WRITTEN = re.compile(rf"[{_SIGNS}]{_LETTER}|{_LETTER}!*[{_SIGNS.replace('!', '')}]|({_LETTER})\1\1")
 WORD = re.compile(rf"{_LETTER}+")
+DOUBLED, STRETCHED = re.compile(rf"({_LETTER})\1+"), re.compile(rf"({_LETTER})\1\1+")
 
 _SIZE = 27  # a to z, and one class for everything else
 
@@ -69,10 +71,10 @@ class Restorer:
 
     def lattice(self, span: str) -> list[list[tuple[str, float]]]:
         """For each sign its readings with the channel's costs; '' drops the sign."""
-        spaced = re.fullmatch(rf"{_LETTER}(?:[ .\-_*]{_LETTER})+", span) is not None
+        spaced = re.fullmatch(rf"{_UNIT}(?:{_GAP}{_UNIT})+{_GAP}?", span) is not None
         steps, last = [], ""
-        for sign in span.lower():
-            if spaced and not sign.isalpha():
+        for at, sign in enumerate(span.lower()):
+            if spaced and at % 2:
                 steps.append([("", 0.5), (" ", 1.0)])
             elif sign in READINGS:
                 steps.append([(r, 0.7) for r in READINGS[sign]] + [("", 6.0)])
@@ -113,22 +115,30 @@ class Restorer:
         once = " ".join(tokens)
         found = set(WORD.findall(once))
         odd = [t for t in tokens if WRITTEN.search(t)] if WRITTEN.search(once) else []
-        for span in {*odd, *(m[0] for m in SPACED.finditer(plain))}:
+        spaced = (m[0] for m in SPACED.finditer(plain))
+        for span in {*(t.rstrip("!") for t in odd), *(s for s in spaced if WORD.search(s))}:
             for at in range(0, len(span), 150):  # a long run is read in overlapping parts, so that each search stays short
                 found.update(WORD.findall(self.restore(span[at:at + 200])))
         return found
 
+    def forms(self, text: str) -> set[str]:
+        """The words of a text, also with single for doubled letters: "stuupid" and "stupid" share a form."""
+        found = self.words(text)
+        once = " ".join(found)
+        return found.union(DOUBLED.sub(r"\1", once).split(), STRETCHED.sub(r"\1\1", once).split())
+
 
 def learn_words(docs: DataFrame, labels: DataFrame, counts: np.ndarray, label: str = "toxic", per_class: int = 4000,
                 min_share: float = 0.02, id_col: str = "doc_id", text_col: str = "text") -> dict[str, float]:
     """Words that mark labelled texts, with the probability that a text holding one is toxic.
 
+    Words count in all their :meth:`~Restorer.forms`, so a form that clean texts share marks nothing.
     Fitted to at most ``per_class`` training documents of each label value.  A word
     counts if at least ``min_share`` of the toxic texts hold it and four in five texts
     that hold it are toxic.  Copies of a text count once.
     """
     reader = Restorer(counts)
-    words = F.pandas_udf(lambda texts: texts.map(lambda t: sorted(reader.words(t or ""))), "array<string>")
+    words = F.pandas_udf(lambda texts: texts.map(lambda t: sorted(reader.forms(t or ""))), "array<string>")
     chosen = labelled(labels, label, per_class)
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     sample = texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["label", "text"])
@@ -154,9 +164,12 @@ def score_toxicity(docs: DataFrame, weights: dict[str, float], counts: np.ndarra
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         def one(text: str | None) -> float:
-            clean = 1 - base_rate
-            for word in sorted(reader.words(text or "") & marked):
-                clean *= 1 - weights[word]
+            clean, best = 1 - base_rate, {}
+            for word in sorted(reader.forms(text or "") & marked):
+                form = DOUBLED.sub(r"\1", word)  # the forms of one word count once
+                best[form] = max(best.get(form, 0.0), weights[word])
+            for weight in best.values():
+                clean *= 1 - weight
             return 1 - clean
         return texts.map(one).astype(float)
 

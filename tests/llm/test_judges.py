@@ -49,6 +49,19 @@ def test_obfuscated_words_are_restored(spark, sf_mid):
     assert reader.words("Plain words stay, 12 too!") == {"plain", "words", "stay", "too"}
 
 
+def test_every_obfuscated_spelling_is_scored(spark):
+    clean, toxic = "the moon shone on the radio less and less, hello", "you worthless moron, you stupid idiot"
+    docs = spark.createDataFrame([(i, f"{(clean, toxic)[i % 2]} {'abcdefghij'[i // 2 % 10]}{'klmnopqrst'[i // 20]}") for i in range(200)],
+                                 "doc_id long, text string")
+    counts = deobfuscation.count_characters(docs)
+    weights = deobfuscation.learn_words(docs, docs.selectExpr("doc_id", "int(doc_id % 2) toxic"), counts)
+    # Made-up obfuscations: last signs, doubled letters, underscores, signs among spaced letters.
+    written = ["worthle$$", "worthle$$!", "stuupid", "wworthlesss", "i_d_i_o_t", "m 0 r 0 n", "m_0_r_0_n", "mor0n", "moon", "hello!", "less"]
+    texts = spark.createDataFrame([(i, f"see the {w} there") for i, w in enumerate(written)], "doc_id long, text string")
+    found = {written[r.doc_id]: r.score > 0.5 for r in deobfuscation.score_toxicity(texts, weights, counts).collect()}
+    assert found == {w: w not in ("moon", "hello!", "less") for w in written}
+
+
 def test_line_measures_equal_plain_counts(odd_docs, odd_texts):
     for r in line_cleaning.clean_lines(odd_docs).collect():
         text = odd_texts[r.doc_id] or ""
