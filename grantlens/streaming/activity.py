@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from grantlens.model import SCHEMAS
-from grantlens.streaming.sinks import read_table_or_none, upsert_partitions
+from grantlens.operators.activity import activity_summary
+from grantlens.streaming.sinks import hour_part, read_latest, recompute
 
-SUMMARY_KEYS = ["cluster_id", "sample_ts", "usename", "state"]
+SAMPLE_KEYS = ["cluster_id", "sample_ts"]
 
 
 def activity_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -20,44 +20,27 @@ def activity_stream(spark: SparkSession, source_dir: str, max_files_per_trigger:
     return reader.parquet(source_dir)
 
 
-def session_counts(stream: DataFrame, lateness: str = "6 hours") -> DataFrame:
-    """Running distinct-session counts per (cluster, sample, user, state).
-
-    Copies of a process row are removed with streaming de-duplication; rows
-    later than ``lateness`` behind the newest sample may be dropped, and state
-    for samples older than that is released.
-    """
-    return (stream.withWatermark("sample_ts", lateness)
-            .dropDuplicates(["cluster_id", "sample_ts", "pid"])
-            .filter(F.col("pid") != F.col("collector_pid"))
-            .groupBy(*SUMMARY_KEYS)
-            .agg(F.count(F.lit(1)).cast("bigint").alias("sessions")))
-
-
 def start_activity_summary(spark: SparkSession, source_dir: str, sink_path: str, checkpoint_path: str,
-                           lateness: str = "6 hours", available_now: bool = True,
-                           processing_time: str | None = None,
+                           available_now: bool = True, processing_time: str | None = None,
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the job: changed counts of each micro-batch are merged into ``sink_path``.
+    """Start the job: each micro-batch counts the samples it touches anew, late rows included.
 
-    The sink is partitioned by sample hour and each micro-batch rewrites only
-    the hours it changed.
+    The rows so far are kept beside the checkpoint's own files.
     """
-    counts = session_counts(activity_stream(spark, source_dir, max_files_per_trigger), lateness)
-
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch.withColumn("sample_hour", F.date_format("sample_ts", "yyyy-MM-dd-HH")),
-                          sink_path, SUMMARY_KEYS, "sample_hour")
+        recompute(batch, batch_id, f"{checkpoint_path}/rows", sink_path, SAMPLE_KEYS, hour_part("sample_ts"),
+                  activity_summary)
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint_path)
+    writer = activity_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(merge) \
+        .option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "10 seconds")
     return writer.start()
 
 
 def read_activity_summary(spark: SparkSession, sink_path: str) -> DataFrame:
     """Current contents of the session-count sink."""
-    table = read_table_or_none(spark, sink_path)
+    table = read_latest(spark, sink_path, SAMPLE_KEYS)
     if table is None:
         return spark.createDataFrame([], "cluster_id string, sample_ts timestamp, usename string, state string, "
                                          "sessions bigint")
-    return table.select(*SUMMARY_KEYS, "sessions")
+    return table.select(*SAMPLE_KEYS, "usename", "state", "sessions")

@@ -1,35 +1,26 @@
 """Streaming restart detection and probe counters.
 
-Restart detection is sequential per worker, so it keeps per-worker state with
-``applyInPandasWithState``: events are buffered and handled strictly in ``seq``
-order, either as soon as the next ``seq`` has arrived or, for gaps, once the
-event-time watermark has passed them.  Counter deltas per 15-second window are a
-plain streaming aggregation; running totals are derived from the two sinks.
+Each micro-batch runs the batch operators again over the whole log of the workers,
+or over the windows, that it touches.  So events may come in any order, after any
+gap and however late.  Running totals are derived from the two sinks.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from grantlens.model import SCHEMAS
-from grantlens.operators.probes import COUNTERS, RESTART_COLS, cumulative_counters, delta, window_end
-from grantlens.streaming.sinks import read_table_or_none, upsert_partitions
-
-# Ship this module's code with the task so executors need no installed copy.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from grantlens.operators.probes import COUNTERS, RESTART_COLS, cumulative_counters, delta, distinct_events, restart_detect, window_end
+from grantlens.streaming.sinks import hour_part, read_latest, recompute
 
-_STATE_SCHEMA = "last_seq long, remembered long, has_start boolean, cluster_id string, buffer string"
-_OUT_SCHEMA = "cluster_id string, run_id string, worker_id long, ts_us long, old_us long, new_us long"
+WORKER_KEYS = ["run_id", "worker_id"]
 DELTA_KEYS = ["run_id", "window_end"]
 
+# Partitions that the workers' logs are spread over.
+WORKER_PARTS = 64
+
 
 def probe_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """``probe_log`` Parquet files arriving in ``source_dir`` as a stream."""
@@ -39,109 +30,54 @@ def probe_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: in
     return reader.parquet(source_dir)
 
 
-def _restart_fn(across_reconnects: bool):
-    def step(key, batches, state: GroupState):
-        run_id, worker_id = key
-        if state.exists:
-            last_seq, remembered, has_start, cluster_id, buf_text = state.get
-            buffer = {int(k): v for k, v in json.loads(buf_text).items()}
-        else:
-            last_seq, remembered, has_start, cluster_id, buffer = 0, None, False, None, {}
-        if not state.hasTimedOut:
-            for pdf in batches:
-                for seq, ts, kind, start, cid in zip(pdf["seq"], pdf["ts_us"], pdf["kind"], pdf["start_us"],
-                                                     pdf["cluster_id"]):
-                    seq = int(seq)
-                    if seq > last_seq:
-                        buffer[seq] = [int(ts), kind, None if pd.isna(start) else int(start)]
-                    cluster_id = cluster_id or cid
-        watermark = state.getCurrentWatermarkMs() * 1000
-        out = []
-        for seq in sorted(buffer):
-            ts, kind, start = buffer[seq]
-            if seq != last_seq + 1 and ts >= watermark:
-                break
-            del buffer[seq]
-            last_seq = seq
-            if start is None:
-                continue
-            if kind == "start_read":
-                if across_reconnects and has_start and start != remembered:
-                    out.append((cluster_id, run_id, worker_id, ts, remembered, start))
-                remembered, has_start = start, True
-            elif kind == "check_ok" and has_start and start != remembered:
-                out.append((cluster_id, run_id, worker_id, ts, remembered, start))
-                remembered = start
-        state.update((last_seq, remembered, has_start, cluster_id, json.dumps(buffer)))
-        if buffer:
-            oldest_ms = min(v[0] for v in buffer.values()) // 1000 + 1
-            state.setTimeoutTimestamp(max(oldest_ms, state.getCurrentWatermarkMs() + 1))
-        yield pd.DataFrame(out, columns=["cluster_id", "run_id", "worker_id", "ts_us", "old_us", "new_us"])
-    return step
-
-
-def restart_events(stream: DataFrame, lateness: str = "6 hours", across_reconnects: bool = False) -> DataFrame:
-    """Restart rows detected from a probe-log stream (append only, each reported once)."""
-    events = stream.withWatermark("ts", lateness).select(
-        "run_id", "worker_id", "seq", "kind", "cluster_id", "ts", F.unix_micros("ts").alias("ts_us"),
-        F.unix_micros("server_start_ts").alias("start_us"))
-    found = events.groupBy("run_id", "worker_id").applyInPandasWithState(
-        _restart_fn(across_reconnects), _OUT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-    return found.select("cluster_id", "run_id", "worker_id", F.timestamp_micros("ts_us").alias("ts"),
-                        F.timestamp_micros("old_us").alias("old_start"),
-                        F.timestamp_micros("new_us").alias("new_start"))
-
-
 def _trigger(writer, available_now: bool, processing_time: str | None):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "15 seconds")
 
 
 def start_restart_detect(spark: SparkSession, source_dir: str, sink_path: str, checkpoint_path: str,
-                         lateness: str = "6 hours", across_reconnects: bool = False, available_now: bool = True,
+                         across_reconnects: bool = False, available_now: bool = True,
                          processing_time: str | None = None,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start restart detection; restart rows are appended exactly once to ``sink_path``."""
-    rows = restart_events(probe_stream(spark, source_dir, max_files_per_trigger), lateness, across_reconnects)
-    writer = (rows.writeStream.outputMode("append").format("parquet").option("path", sink_path)
-              .option("checkpointLocation", checkpoint_path))
+    """Start restart detection; the events so far are kept beside the checkpoint's own files."""
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        recompute(batch, batch_id, f"{checkpoint_path}/rows", sink_path, WORKER_KEYS,
+                  F.pmod(F.xxhash64(*WORKER_KEYS), F.lit(WORKER_PARTS)), lambda rows: restart_detect(rows, across_reconnects))
+
+    writer = probe_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(merge) \
+        .option("checkpointLocation", checkpoint_path)
     return _trigger(writer, available_now, processing_time).start()
 
 
-def window_delta_stream(stream: DataFrame, lateness: str = "6 hours", seconds: int = 15) -> DataFrame:
-    """Counter changes per (run_id, 15-second window) from a probe-log stream (restarts excluded)."""
-    ev = (stream.withWatermark("ts", lateness)
-          .dropDuplicates(["run_id", "worker_id", "seq", "ts"]))
-    return (ev.select("run_id", window_end(F.col("ts"), seconds).alias("window_end"),
-                      *[delta(F.col("kind"), c).alias(c) for c in COUNTERS if c != "restarts"])
-            .groupBy(*DELTA_KEYS)
-            .agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNTERS if c != "restarts"]))
+def event_deltas(events: DataFrame) -> DataFrame:
+    """Counter changes per (run_id, window_end) of events that carry their window (restarts excluded)."""
+    counters = [c for c in COUNTERS if c != "restarts"]
+    return distinct_events(events).groupBy(*DELTA_KEYS).agg(
+        *[F.sum(delta(F.col("kind"), c)).cast("bigint").alias(c) for c in counters])
 
 
 def start_probe_deltas(spark: SparkSession, source_dir: str, deltas_path: str, checkpoint_path: str,
-                       lateness: str = "6 hours", seconds: int = 15, available_now: bool = True,
-                       processing_time: str | None = None,
+                       seconds: int = 15, available_now: bool = True, processing_time: str | None = None,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the window-delta job; changed windows are merged into ``deltas_path``."""
-    deltas = window_delta_stream(probe_stream(spark, source_dir, max_files_per_trigger), lateness, seconds)
-
+    """Start the window-delta job; the events so far are kept beside the checkpoint's own files."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch.withColumn("window_hour", F.date_format("window_end", "yyyy-MM-dd-HH")),
-                          deltas_path, DELTA_KEYS, "window_hour")
+        recompute(batch.withColumn("window_end", window_end(F.col("ts"), seconds)), batch_id, f"{checkpoint_path}/rows",
+                  deltas_path, DELTA_KEYS, hour_part("window_end"), event_deltas)
 
-    writer = deltas.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint_path)
+    writer = probe_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(merge) \
+        .option("checkpointLocation", checkpoint_path)
     return _trigger(writer, available_now, processing_time).start()
 
 
 def write_cumulative_counters(spark: SparkSession, deltas_path: str, restarts_path: str, out_path: str,
                               seconds: int = 15) -> DataFrame:
     """Running counters per run and window from the delta and restart sinks; written to ``out_path``."""
-    deltas = read_table_or_none(spark, deltas_path)
+    deltas = read_latest(spark, deltas_path, DELTA_KEYS)
     if deltas is None:
         return spark.createDataFrame([], "run_id string, window_end timestamp, " +
                                      ", ".join(f"{c} bigint" for c in COUNTERS))
     deltas = deltas.select(*DELTA_KEYS, *[c for c in COUNTERS if c != "restarts"]).withColumn("restarts", F.lit(0))
-    restarts = read_table_or_none(spark, restarts_path)
+    restarts = read_latest(spark, restarts_path, WORKER_KEYS)
     if restarts is not None:
         per_window = restarts.select("run_id", window_end(F.col("ts"), seconds).alias("window_end")).groupBy(
             *DELTA_KEYS).agg(F.count(F.lit(1)).alias("restarts"))
@@ -154,7 +90,7 @@ def write_cumulative_counters(spark: SparkSession, deltas_path: str, restarts_pa
 
 def read_restarts(spark: SparkSession, sink_path: str) -> DataFrame:
     """Restart rows written so far."""
-    table = read_table_or_none(spark, sink_path)
+    table = read_latest(spark, sink_path, WORKER_KEYS)
     if table is None:
         return spark.createDataFrame([], "cluster_id string, run_id string, worker_id bigint, ts timestamp, "
                                          "old_start timestamp, new_start timestamp")

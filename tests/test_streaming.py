@@ -78,3 +78,25 @@ def test_session_count_stream_merges_late_rows_into_its_sink(spark):
     streamed = activity_stream.read_activity_summary(spark, sink)
     assert _bag(streamed, batch.columns) == _bag(batch, batch.columns)
     assert _bag(streamed, ["usename", "sessions"]) == Counter({("u", 3): 1, (None, 1): 1})
+
+
+def test_rows_of_any_lateness_count(spark):
+    late = dt.timedelta(days=3)
+    # Three days on, an old sample gets another row, and worker 1 the start read that explains its new start time.
+    samples = [[_sample(T0, 1, "u", "active")], [_sample(T0 + late, 1, "u", "active")], [_sample(T0, 2, "u", "active")]]
+    events = [[_probe(1, 1, "start_read", S1), _probe(1, 3, "check_ok", S2), _probe(2, 1, "start_read", S1)],
+              [_probe(2, 60_000, "check_ok", S3)], [_probe(1, 2, "start_read", S2), _probe(2, 2, "connected", None)]]
+    root = tempfile.mkdtemp(prefix="late-stream-")
+    path = lambda name: os.path.join(root, name)
+    for sample, event in zip(samples, events):
+        df(spark, "activity_samples", sample).write.mode("append").parquet(path("samples"))
+        df(spark, "probe_log", event).write.mode("append").parquet(path("events"))
+        _run(lambda: activity_stream.start_activity_summary(spark, path("samples"), path("counts"), path("c1")))
+        _run(lambda: probe_stream.start_restart_detect(spark, path("events"), path("restarts"), path("c2")))
+        _run(lambda: probe_stream.start_probe_deltas(spark, path("events"), path("deltas"), path("c3")))
+    log = df(spark, "probe_log", sum(events, []))
+    for streamed, batch in [
+            (activity_stream.read_activity_summary(spark, path("counts")), activity.activity_summary(df(spark, "activity_samples", sum(samples, [])))),
+            (probe_stream.read_restarts(spark, path("restarts")), probes.restart_detect(log)),
+            (probe_stream.write_cumulative_counters(spark, path("deltas"), path("restarts"), path("out")), probes.probe_metrics(log))]:
+        assert _bag(streamed, batch.columns) == _bag(batch, batch.columns)
