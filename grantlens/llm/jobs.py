@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlens.llm import line_cleaning as lines
-from grantlens.llm import compression_language, deobfuscation, group_join, packing, permutation_index, piece_spans, rule_ensemble, token_records, url_filter
+from grantlens.llm import (compression_language, deobfuscation, group_join, main_text, packing, permutation_index, piece_spans,
+                           rule_ensemble, signature_search, token_records, url_filter)
 from grantlens.llm.samples import held_out
 from grantlens.session import checkpoint_dir
 
@@ -102,3 +103,13 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
 def similar_documents(spark: SparkSession, base: str) -> DataFrame:
     """Name the component of near copies that each document belongs to."""
     return group_join.similar_components(_table(spark, base, "documents"))
+
+
+def ranked_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best."""
+    return signature_search.search(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract_pages(_table(spark, base, "pages"))
