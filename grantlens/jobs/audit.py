@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantlens.operators import matrices, roles, scope, sections
+from grantlens.operators import access_changes as access_history
+from grantlens.operators import matrices, reach, roles, scope, sections
 from grantlens.operators.privileges import Access, acl_explode as _acl_explode
 from grantlens.operators.privileges import acl_unknown_names as _acl_unknown_names
 from grantlens.operators.privileges import public_exposure as _public_exposure
 from grantlens.sources.catalog import Catalog
+from grantlens.sources.loads import read_exports
 from grantlens.sources.tables import read_table
 
 
@@ -185,3 +187,13 @@ def audit_report(spark: SparkSession, base: str) -> DataFrame:
     """All eleven audit sections as numbered report lines per request and database."""
     from grantlens.plans.audit_report import audit_report as _audit_report
     return _audit_report(_access(spark, base))
+
+
+def table_reach(spark: SparkSession, base: str) -> DataFrame:
+    """Login roles that can really read, and that can change, every table of the fleet."""
+    return reach.table_reach(Catalog.load(spark, base))
+
+
+def access_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Table privileges that login roles gained or lost between their cluster's dated exports."""
+    return access_history.access_changes(read_exports(read_table(spark, base, "catalog_exports")))

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantlens.operators import reconcile, rules
+from grantlens.operators import reconcile, rules, undeclared
 from grantlens.operators import specs as spec_ops
-from grantlens.session import materialize
+from grantlens.session import materialize, new_folder
 from grantlens.sources.catalog import Catalog
 from grantlens.sources.specs import spec_scan as _spec_scan
-from grantlens.sources.tables import read_table
+from grantlens.sources.tables import read_table, table_path
 
 
 def _scanned(spark: SparkSession, base: str) -> DataFrame:
@@ -36,9 +36,16 @@ def spec_validate(spark: SparkSession, base: str) -> DataFrame:
     return spec_ops.spec_validate(_scanned(spark, base))
 
 
-def spec_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """Status of every spec file: valid, invalid with reason, or unreadable."""
-    return spec_ops.spec_ingest(_scanned(spark, base))
+def spec_ingest(spark: SparkSession, base: str, out_base: str | None = None) -> DataFrame:
+    """Status of every spec file: valid, invalid with reason, or unreadable.
+
+    The valid specs and the rejected files are written to the tables ``valid_specs`` and
+    ``rejected_specs`` under ``out_base`` (a new shared folder by default).
+    """
+    out_base = out_base or new_folder(spark, "specs")
+    scanned = materialize(_scanned(spark, base), "specs")
+    spec_ops.write_ingested(scanned, table_path(out_base, "valid_specs"), table_path(out_base, "rejected_specs"))
+    return spec_ops.spec_ingest(scanned)
 
 
 def spec_from_flat(spark: SparkSession, base: str) -> DataFrame:
@@ -71,9 +78,15 @@ def grant_changes(spark: SparkSession, base: str) -> DataFrame:
     return reconcile.grant_changes(_valid(spark, base))
 
 
-def search_path_changes(spark: SparkSession, base: str) -> DataFrame:
-    """Quoted search path assigned to every role of each valid spec."""
-    return reconcile.search_path_changes(_valid(spark, base))
+def search_path_changes(spark: SparkSession, base: str, out_base: str | None = None) -> DataFrame:
+    """Quoted search path assigned to every role of each valid spec.
+
+    Specs whose search path has no names are written to the table ``search_path_errors`` under
+    ``out_base`` (a new shared folder by default).
+    """
+    specs = _valid(spark, base)
+    reconcile.search_path_errors(specs).write.parquet(table_path(out_base or new_folder(spark, "specs"), "search_path_errors"))
+    return reconcile.search_path_changes(specs)
 
 
 def default_privilege_changes(spark: SparkSession, base: str) -> DataFrame:
@@ -106,6 +119,11 @@ def conflicting_role_specs(spark: SparkSession, base: str) -> DataFrame:
     return reconcile.conflicting_role_specs(_valid(spark, base))
 
 
+def undeclared_grants(spark: SparkSession, base: str) -> DataFrame:
+    """Direct privileges of spec-managed roles that no valid spec declares."""
+    return undeclared.undeclared_grants(_valid(spark, base), Catalog.load(spark, base))
+
+
 def role_limit_drift(spark: SparkSession, base: str) -> DataFrame:
     """Existing roles whose live limit or login flag differs from their spec."""
     return reconcile.role_limit_drift(_valid(spark, base), Catalog.load(spark, base))

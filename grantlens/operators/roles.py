@@ -74,10 +74,11 @@ def membership_edges(roles: DataFrame, members: DataFrame, respect_inherit: bool
                     F.col("parent_oid").alias("dst")).distinct()
 
 
-def reachability(seeds: DataFrame, edges: DataFrame) -> DataFrame:
+def reachability(seeds: DataFrame, edges: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Every (cluster_id, root, node) reachable from ``seeds`` along ``edges``.
 
-    ``seeds`` holds (cluster_id, root, node) start pairs.  Semi-naive iteration:
+    ``seeds`` holds (cluster_id, root, node) start pairs.  ``known`` holds pairs that are
+    already found and followed up; they are part of the result.  Semi-naive iteration:
     each round joins only the newest frontier to the edges and removes pairs
     already found, so cycles and diamonds end and give each pair once.  The
     edges and every frontier are written as tables to the shared checkpoint
@@ -91,7 +92,7 @@ def reachability(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges.withColumnRenamed("src", "node"), "closure-edges")
     frontier = materialize(seeds.select("cluster_id", "root", "node").distinct(), "closure-frontier")
-    found = [frontier]
+    found = [frontier] if known is None else [known, frontier]
     while True:
         if len(found) > 8 and len(found) % 4 == 1:
             onward = edges.select("cluster_id", F.col("node").alias("dst"), F.col("dst").alias("far"))
@@ -107,6 +108,31 @@ def reachability(seeds: DataFrame, edges: DataFrame) -> DataFrame:
         found.append(frontier)
 
 
+def update_closure(closure: DataFrame, before: DataFrame, after: DataFrame, roots: DataFrame) -> DataFrame:
+    """The reachable pairs after some edges came and went, from those before.
+
+    ``closure`` holds (cluster_id, root, node) under the edges ``before``, with every root
+    reaching itself; ``roots`` (cluster_id, root) are the nodes that exist now.  Every pair
+    with a path over a removed edge is dropped first, also if another path joins it.  The
+    search then goes on from what is left: along all edges for the roots that lost a pair,
+    along new edges for the rest.  So roots that no change touches are not searched again,
+    and a cycle whose last way in was removed cannot keep itself alive.
+    """
+    edge, pair = ["cluster_id", "src", "dst"], ["cluster_id", "root", "node"]
+    gone, new = before.join(after, edge, "left_anti"), after.join(before, edge, "left_anti")
+    behind = closure.select("cluster_id", F.col("root").alias("dst"), "node")
+    lost = materialize(closure.withColumnRenamed("node", "src").join(gone, ["cluster_id", "src"])
+                       .select("cluster_id", "root", "dst").distinct().join(behind, ["cluster_id", "dst"])
+                       .select(*pair).where("root <> node").distinct(), "closure-lost")
+    kept = materialize(closure.join(lost, pair, "left_anti").join(roots, ["cluster_id", "root"], "left_semi")
+                       .unionByName(roots.select("cluster_id", "root", F.col("root").alias("node"))).distinct(), "closure-kept")
+    onward = lambda pairs, edges: pairs.withColumnRenamed("node", "src").join(edges, ["cluster_id", "src"]) \
+        .select("cluster_id", "root", F.col("dst").alias("node"))
+    reopened = kept.join(lost.select("cluster_id", "root").distinct(), ["cluster_id", "root"], "left_semi")
+    seeds = onward(kept, new).unionByName(onward(reopened, after)).distinct().join(kept, pair, "left_anti")
+    return reachability(seeds, after, kept)
+
+
 def closure_oids(roles: DataFrame, members: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
     """(cluster_id, role_oid, principal_oid): principals each role inherits, itself included.
 

@@ -35,8 +35,12 @@ def normalize_roles(roles: Column) -> Column:
 
 def normalize_specs(scanned: DataFrame) -> DataFrame:
     """Parsed specs with port, environment and roles defaulted (one row per spec)."""
-    return scanned.filter("parse_ok").select(
-        "spec_id", "host", F.when(F.col("port") == "", F.lit(DEFAULT_PORT)).otherwise(F.col("port")).alias("port"),
+    return _defaulted(scanned.filter("parse_ok"))
+
+
+def _defaulted(scanned: DataFrame, *keep: str) -> DataFrame:
+    return scanned.select(
+        "spec_id", *keep, "host", F.when(F.col("port") == "", F.lit(DEFAULT_PORT)).otherwise(F.col("port")).alias("port"),
         "user", "database", "schemas", normalize_roles(F.col("roles")).alias("roles"), "extensions", "grants",
         "search_path",
         F.when(F.col("environment") == "", F.lit(DEFAULT_ENVIRONMENT))
@@ -59,13 +63,12 @@ def _check(rule: str, failed: Column, subject: Column | None = None) -> Column:
                     failed.alias("failed"))
 
 
-def failures(specs: DataFrame, id_col: str) -> DataFrame:
-    """Every rule a normalized spec breaks, in check order, first failure marked.
+def broken_rules() -> Column:
+    """Array of ``struct(rule, subject, failed)`` for every rule a normalized spec breaks, in check order.
 
-    ``specs`` needs host, user, database, environment (normalized), roles
-    (role_name, role_type, has_password) and grants.  Order: host, user,
-    database, environment; then per role its name, password and type; then each
-    non-blank grant that is not a known word.
+    Needs host, user, database, environment (normalized), roles (role_name, role_type,
+    has_password) and grants.  Order: host, user, database, environment; then per role its
+    name, password and type; then each non-blank grant that is not a known word.
     """
     def role_checks(r):
         rtype = F.when(r["role_type"] == "", F.lit(DEFAULT_ROLE_TYPE)).otherwise(r["role_type"])
@@ -84,8 +87,12 @@ def failures(specs: DataFrame, id_col: str) -> DataFrame:
         _check("database_required", strip_ws(F.col("database")) == ""),
         _check("environment_invalid", ~F.col("environment").isin(*ENVIRONMENTS)))
     checks = F.concat(head, F.flatten(F.transform("roles", role_checks)), F.transform("grants", grant_check))
-    failed = F.filter(checks, lambda c: c["failed"])
-    return specs.select(id_col, F.posexplode(failed).alias("pos", "c")).select(
+    return F.filter(checks, lambda c: c["failed"])
+
+
+def failures(specs: DataFrame, id_col: str) -> DataFrame:
+    """Every rule a normalized spec breaks, in check order, first failure marked (see :func:`broken_rules`)."""
+    return specs.select(id_col, F.posexplode(broken_rules()).alias("pos", "c")).select(
         id_col, (F.col("pos") + 1).cast("int").alias("ordinal"), F.col("c.rule").alias("rule"),
         F.col("c.subject").alias("subject"), (F.col("pos") == 0).alias("is_first"))
 
@@ -100,26 +107,33 @@ def spec_cluster(host: Column, port: Column) -> Column:
     return F.concat(F.lower(strip_ws(host)), F.lit(":"), port)
 
 
-def spec_ingest(scanned: DataFrame) -> DataFrame:
-    """Status of every spec file: valid, invalid (with the first rule broken) or parse_error."""
-    specs = normalize_specs(scanned)
-    first = failures(specs, "spec_id").filter("is_first").select("spec_id", F.col("rule").alias("first_rule"))
-    status = scanned.select("spec_id", "parse_ok").join(first, "spec_id", "left").join(
-        specs.select("spec_id", spec_cluster(F.col("host"), F.col("port")).alias("cluster")), "spec_id", "left")
+def judge_specs(scanned: DataFrame, *keep: str) -> DataFrame:
+    """Every scanned file as a normalized spec with ``status, reason, cluster_id``; ``keep`` names further columns.
+
+    Each row is judged alone, without a join, so the same code serves tables and streams
+    and decodes every file once.
+    """
+    specs = _defaulted(scanned, "parse_ok", *keep).withColumn("first_rule", F.get(broken_rules(), F.lit(0))["rule"])
     state = (F.when(~F.col("parse_ok"), F.lit("parse_error"))
              .when(F.col("first_rule").isNotNull(), F.lit("invalid")).otherwise(F.lit("valid")))
-    return status.select(
-        "spec_id", state.alias("status"),
-        F.when(~F.col("parse_ok"), F.lit("unreadable")).otherwise(F.col("first_rule")).alias("reason"),
-        F.when(state == "valid", F.col("cluster")).alias("cluster_id"))
+    return specs.withColumns({
+        "status": state, "reason": F.when(~F.col("parse_ok"), F.lit("unreadable")).otherwise(F.col("first_rule")),
+        "cluster_id": F.when(state == "valid", spec_cluster(F.col("host"), F.col("port")))}).drop("parse_ok", "first_rule")
 
 
-def valid_specs(scanned: DataFrame) -> DataFrame:
-    """Valid normalized specs with their cluster key: the input of reconciliation."""
-    specs = normalize_specs(scanned)
-    bad = failures(specs, "spec_id").select("spec_id").distinct()
-    return (specs.join(bad, "spec_id", "left_anti")
-            .withColumn("cluster_id", spec_cluster(F.col("host"), F.col("port"))))
+def spec_ingest(scanned: DataFrame) -> DataFrame:
+    """Status of every spec file: valid, invalid (with the first rule broken) or parse_error."""
+    return judge_specs(scanned).select("spec_id", "status", "reason", "cluster_id")
+
+
+def valid_specs(scanned: DataFrame, *keep: str) -> DataFrame:
+    """Valid normalized specs with their cluster key: the input of reconciliation; ``keep`` names further columns."""
+    return judge_specs(scanned, *keep).where("status = 'valid'").drop("status", "reason")
+
+
+def rejected_specs(scanned: DataFrame) -> DataFrame:
+    """Files that are no valid spec, with the reason."""
+    return spec_ingest(scanned).where("status <> 'valid'").drop("cluster_id")
 
 
 def write_ingested(scanned: DataFrame, valid_path: str, rejected_path: str) -> None:
@@ -128,8 +142,7 @@ def write_ingested(scanned: DataFrame, valid_path: str, rejected_path: str) -> N
     Passwords never reach either table: decoding keeps only a has_password flag.
     """
     valid_specs(scanned).write.mode("overwrite").parquet(valid_path)
-    (spec_ingest(scanned).filter(F.col("status") != "valid").select("spec_id", "status", "reason")
-     .write.mode("overwrite").parquet(rejected_path))
+    rejected_specs(scanned).write.mode("overwrite").parquet(rejected_path)
 
 
 def spec_from_flat(requests: DataFrame) -> DataFrame:

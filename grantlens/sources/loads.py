@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import datetime
 import uuid
+from collections.abc import Iterable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,11 +22,12 @@ from grantlens.session import materialize
 from grantlens.sources.catalog import Catalog
 from grantlens.sources.tables import table_path
 
-EXPORT_BODY = ("roles array<struct<oid:bigint,name:string,login:boolean,super:boolean,inherit:boolean>>, "
-               "members array<struct<member:bigint,parent:bigint,inherit_option:boolean>>, "
-               "relations array<struct<db:string,oid:bigint,schema:string,name:string,kind:string,owner:bigint,"
-               "acl:array<string>>>, malformed string")
-EXPORT_LISTS = ("roles", "members", "relations")
+# The lists of an export and the fields of their entries.
+EXPORT_LISTS = {
+    "roles": "oid bigint, name string, login boolean, super boolean, inherit boolean",
+    "members": "member bigint, parent bigint, inherit_option boolean",
+    "relations": "db string, oid bigint, schema string, name string, kind string, owner bigint, acl array<string>",
+}
 
 
 def write_load(tables: dict[str, DataFrame], clusters: DataFrame, out_base: str) -> None:
@@ -59,6 +63,32 @@ def read_catalog(spark: SparkSession, out_base: str) -> Catalog:
     return Catalog.from_tables({t: read_current(spark, out_base, t) for t in KEYS if t in CATALOG_TABLES})
 
 
+def read_exports(exports: DataFrame, lists: Iterable[str] = tuple(EXPORT_LISTS)) -> DataFrame:
+    """``export_id, cluster_id, exported_ts, readable`` and, for each of the lists, its entries as JSON texts.
+
+    An export is readable when its body is one well-formed JSON object that holds all the ``lists``;
+    otherwise they are null.  Entries keep their order, and their fields are sorted, so that entries
+    with equal fields have equal texts.
+    """
+    # A parser stops after the first value, so the body is read with something behind it.
+    alone = F.lit(True)
+    for more in (1, 2):
+        alone &= F.expr(f"json_array_length(concat('[', body, '{',0' * more}]'))") == more + 1
+    parsed = F.try_parse_json("body")
+    found = {name: F.transform(F.try_variant_get(parsed, f"$.{name}", "array<variant>"), lambda x: F.to_json(x)) for name in lists}
+    rows = exports.select("export_id", "cluster_id", "exported_ts", F.coalesce(alone, F.lit(False)).alias("readable"),
+                          *(entries.alias(name) for name, entries in found.items()))
+    readable = reduce(and_, [F.col(name).isNotNull() for name in found], F.col("readable"))
+    return rows.select("export_id", "cluster_id", "exported_ts", readable.alias("readable"),
+                       *(F.when(readable, F.col(name)).alias(name) for name in found))
+
+
+def entries(rows: DataFrame, name: str, *keys: str) -> DataFrame:
+    """One row per distinct entry of list ``name``, with its fields and the ``keys``; a field of another type than declared is null."""
+    texts = rows.select(*keys, F.explode(F.array_distinct(name)).alias("entry"))
+    return texts.select(*keys, F.from_json("entry", EXPORT_LISTS[name]).alias("entry")).select(*keys, "entry.*")
+
+
 def load_exports(exports: DataFrame, out_base: str, day: datetime.date | None = None) -> DataFrame:
     """Load dated JSON exports and report on each: its status and the distinct entries of its lists.
 
@@ -68,24 +98,15 @@ def load_exports(exports: DataFrame, out_base: str, day: datetime.date | None =
     """
     if day is not None:
         exports = exports.where(F.to_date("exported_ts") == F.lit(day))
-    body = F.from_json("body", EXPORT_BODY, {"columnNameOfCorruptRecord": "malformed"})
-    parsed = exports.select("export_id", "cluster_id", "exported_ts", body.alias("b"),
-                            F.try_parse_json("body").isNotNull().alias("whole"))
-    readable = F.col("whole") & F.col("b.malformed").isNull()
-    for name in EXPORT_LISTS:
-        readable = readable & F.col(f"b.{name}").isNotNull()
-    readable = F.coalesce(readable, F.lit(False))
-    lists = materialize(parsed.select(
-        "export_id", "cluster_id", "exported_ts", readable.alias("readable"),
-        *(F.when(readable, F.array_distinct(f"b.{name}")).alias(name) for name in EXPORT_LISTS)), "exports")
+    lists = materialize(read_exports(exports), "exports")
     newest = Window.partitionBy("cluster_id", "readable").orderBy(F.desc("exported_ts"), F.desc("export_id"))
     status = materialize(lists.select(
         "export_id", "cluster_id", "exported_ts",
         F.when(~F.col("readable"), "unreadable").when(F.row_number().over(newest) == 1, "current")
         .otherwise("superseded").alias("status"),
-        *(F.when(F.col("readable"), F.size(name)).cast("long").alias(name) for name in EXPORT_LISTS)), "export_status")
+        *(F.when(F.col("readable"), F.size(F.array_distinct(name))).cast("long").alias(name) for name in EXPORT_LISTS)), "export_status")
     current = status.where("status = 'current'")
     held = lists.join(current.select("export_id"), "export_id", "left_semi")
-    write_load({name: held.select("cluster_id", F.explode(name).alias("entry")).select("cluster_id", "entry.*")
-                for name in EXPORT_LISTS}, current.withColumnRenamed("exported_ts", "taken_ts"), out_base)
+    write_load({name: entries(held, name, "cluster_id") for name in EXPORT_LISTS},
+               current.withColumnRenamed("exported_ts", "taken_ts"), out_base)
     return status.drop("exported_ts")

@@ -9,13 +9,15 @@ the password replaced by a flag; Spark then turns that text into typed columns.
 from __future__ import annotations
 
 import json
+import re
 import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 # Fields of a spec document and the types they must have.
 STRING_FIELDS = ["host", "port", "user", "password", "database", "search_path", "environment"]
@@ -131,12 +133,31 @@ def _decode_batches(batches):
             fmts.append(fmt)
             oks.append(doc is not None)
             docs.append(doc)
-        yield pd.DataFrame({"spec_id": pdf["path"], "format": fmts, "parse_ok": oks, "doc": docs})
+        decoded = pd.DataFrame({"spec_id": pdf["path"], "format": fmts, "parse_ok": oks, "doc": docs})
+        yield decoded.assign(modified_ts=pdf["modified_ts"]) if "modified_ts" in pdf else decoded
 
 
-def spec_scan(spec_files: DataFrame) -> DataFrame:
-    """One row per spec file: format, parse_ok and the raw field values (no password)."""
-    decoded = spec_files.select("path", "body").mapInPandas(_decode_batches, _DECODED)
+def spec_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The files under ``folder`` as ``path, body, modified_ts``, with paths relative to it.
+
+    ``reader`` is ``spark.read`` or ``spark.readStream``.  A file that is not UTF-8 has a null
+    body.  A stream takes each file once, also when it arrives with an old modification time.
+    """
+    files = reader.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary") \
+        .option("recursiveFileLookup", "true").option("maxFileAge", "36500d").load(folder)
+    # Spark names the files by their full URI; the folder may have been given without the scheme.
+    inner = F.regexp_replace("path", "^.*" + re.escape(re.sub("^[a-z0-9]+:/+", "/", folder).rstrip("/") + "/"), "")
+    return files.select(inner.alias("path"), F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
+                        F.col("modificationTime").alias("modified_ts"))
+
+
+def spec_scan(spec_files: DataFrame, with_time: bool = False) -> DataFrame:
+    """One row per spec file: format, parse_ok and the raw field values (no password).
+
+    ``with_time`` keeps ``modified_ts`` too.
+    """
+    kept = ["modified_ts"] * with_time
+    decoded = spec_files.select("path", "body", *kept).mapInPandas(_decode_batches, _DECODED + ", modified_ts timestamp" * with_time)
     fields = F.from_json("doc", SPEC_FIELDS)
-    return decoded.select("spec_id", "format", "parse_ok", fields.alias("s")).select(
-        "spec_id", "format", "parse_ok", *[F.col(f"s.{f.name}").alias(f.name) for f in SPEC_FIELDS.fields])
+    return decoded.select("spec_id", "format", "parse_ok", fields.alias("s"), *kept).select(
+        "spec_id", *kept, "format", "parse_ok", *[F.col(f"s.{f.name}").alias(f.name) for f in SPEC_FIELDS.fields])

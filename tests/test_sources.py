@@ -7,6 +7,7 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from grantlens.sources.catalog import scan_report
@@ -62,6 +63,25 @@ def test_exports_load_alike_in_any_order(spark):
         assert got[0] == got[1] and len(got[0]) == {"roles": 3, "members": 1}[name]
 
 
+@pytest.mark.parametrize("body, counts", [
+    ('{"roles": [], "members": [], "relations": []} more', None),
+    ('{"roles": [], "members": [], "relations": []}{}', None),
+    ('{"roles": [], "members": [], "relations": []},{}', None),
+    ('{"roles": [], "members": [], "relations": []}]', None),
+    ('{"roles": null, "members": [], "relations": []}', None),
+    ("", None), (None, None),
+    # An entry of the wrong type spoils itself alone; entries differing in any field, declared or not, are two.
+    (' {"roles": [{"oid": "x", "name": "a"}, {"oid": 1, "name": "b", "z": 1}, {"name": "b", "oid": 1, "z": 2}, {"z": 2, "oid": 1, "name": "b"}],'
+     ' "members": [], "relations": [], "extra": 1}\n', (3, 0, 0))])
+def test_only_whole_exports_are_readable(spark, body, counts):
+    table = df(spark, "catalog_exports", [dict(export_id=1, cluster_id="a:1", exported_ts=dt.datetime(2026, 1, 1), body=body)])
+    out = tempfile.mkdtemp(prefix="exports-")
+    row = load_exports(table, out).first()
+    assert tuple(row)[2:] == (("current", *counts) if counts else ("unreadable", None, None, None))
+    if counts:
+        assert {(r.oid, r.name) for r in read_current(spark, out, "roles").collect()} == {(None, "a"), (1, "b")}
+
+
 def test_ingestion_writes_valid_and_rejected_without_passwords(spark):
     # Secrets below are made up for the test.
     spec = {"host": "h.test", "user": "u", "password": "top-secret-1", "database": "d",
