@@ -10,9 +10,11 @@ from grantlens.operators import matrices, reach, roles, scope, sections
 from grantlens.operators.privileges import Access, acl_explode as _acl_explode
 from grantlens.operators.privileges import acl_unknown_names as _acl_unknown_names
 from grantlens.operators.privileges import public_exposure as _public_exposure
+from grantlens.plans import audit_report as report
+from grantlens.session import new_folder
 from grantlens.sources.catalog import Catalog
 from grantlens.sources.loads import read_exports
-from grantlens.sources.tables import read_table
+from grantlens.sources.tables import read_table, table_path
 
 
 def _access(spark: SparkSession, base: str) -> Access:
@@ -29,9 +31,15 @@ def audit_scope(spark: SparkSession, base: str) -> DataFrame:
     return _access(spark, base).scope.select("request_id", "cluster_id", "db_name", "schema_filter")
 
 
-def target_roles(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct role names of each audit request."""
-    return scope.target_roles(read_table(spark, base, "tool_requests"))
+def target_roles(spark: SparkSession, base: str, out_base: str | None = None) -> DataFrame:
+    """Distinct role names of each audit request.
+
+    Requests that name no role are written to the table ``role_list_errors`` under ``out_base``
+    (a new shared folder by default).
+    """
+    requests = read_table(spark, base, "tool_requests")
+    scope.role_list_errors(requests).write.parquet(table_path(out_base or new_folder(spark, "requests"), "role_list_errors"))
+    return scope.target_roles(requests)
 
 
 def target_schemas(spark: SparkSession, base: str) -> DataFrame:
@@ -183,10 +191,14 @@ def schema_census(spark: SparkSession, base: str) -> DataFrame:
     return sections.schema_census(_access(spark, base))
 
 
-def audit_report(spark: SparkSession, base: str) -> DataFrame:
-    """All eleven audit sections as numbered report lines per request and database."""
-    from grantlens.plans.audit_report import audit_report as _audit_report
-    return _audit_report(_access(spark, base))
+def audit_report(spark: SparkSession, base: str, out_path: str | None = None) -> DataFrame:
+    """All eleven audit sections as numbered report lines per request and database.
+
+    The report is written to ``out_path`` (a new shared folder by default) and read from there.
+    """
+    out_path = out_path or new_folder(spark, "audit-report")
+    report.write_audit_report(report.audit_report(_access(spark, base)), out_path)
+    return spark.read.parquet(out_path).select("request_id", "db_name", "section_no", "section", "line_no", "line")
 
 
 def table_reach(spark: SparkSession, base: str) -> DataFrame:

@@ -15,7 +15,7 @@ Privilege rules applied here:
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ from grantlens.session import materialize
 from grantlens.operators.scope import audit_scope, target_objects, target_roles, target_schemas, validate_requests
 from grantlens.sources.catalog import Catalog
 
+OBJECT_TYPES = ("database", "schema", "relation", "function")
 OBJECT_COLS = ["cluster_id", "db_name", "object_type", "object_oid"]
 
 
@@ -158,13 +159,15 @@ class Access:
     """
 
     def __init__(self, cat: Catalog, requests: DataFrame):
-        self.cat = cat
         self.requests = requests
         # Small (requests x databases) and read by every result: materialise once.
         self.scope = materialize(audit_scope(requests, cat.databases), "audit-scope")
-        self.target_roles = target_roles(requests)
         req_cluster = validate_requests(requests).select("request_id", "cluster_id")
-        self.requested = requested_roles(self.target_roles, req_cluster, cat.roles)
+        # From here on, only what the requests look at is read.
+        self.cat = cat.restricted(req_cluster, self.scope)
+        self.target_roles = target_roles(requests)
+        self.requested = requested_roles(self.target_roles, req_cluster, self.cat.roles)
+        self._grants: dict[str, DataFrame] = {}
 
     @cached_property
     def _scoped(self) -> DataFrame:
@@ -196,8 +199,8 @@ class Access:
                 .join(scoped.select("cluster_id").distinct(), "cluster_id", "left_semi")
                 .select("cluster_id", "role_oid"))
         seeds = scoped.select("cluster_id", "role_oid").unionByName(pgdo)
-        # Only the audited clusters' membership graphs are walked (the scoped
-        # table is small and written, so this semi-join is a broadcast).
+        # Only the membership graphs of clusters with audited roles are walked (the
+        # scoped table is small and written, so this semi-join is a broadcast).
         clusters = scoped.select("cluster_id").distinct()
         closure = closure_oids(cat.roles.join(clusters, "cluster_id", "left_semi"),
                                cat.members.join(clusters, "cluster_id", "left_semi"), seeds)
@@ -231,37 +234,42 @@ class Access:
     @cached_property
     def objects(self) -> DataFrame:
         """Objects of every scoped database (once per database, not per request)."""
-        dbs = self.scope.select("cluster_id", "db_name").distinct()
-        return object_acls(self.cat, with_schema_names=False).join(dbs, ["cluster_id", "db_name"], "left_semi")
+        return object_acls(self.cat, with_schema_names=False)
 
-    @cached_property
-    def grants(self) -> DataFrame:
-        """Distinct grants in force on the scoped databases' objects, defaults filled in.
+    def grants(self, *object_types: str) -> DataFrame:
+        """Distinct grants in force on the scoped databases' objects of these types, defaults filled in.
 
-        Shared by every privilege result of an audit, so it is computed once and
-        written to the checkpoint folder (the plans that use it stay small, a
-        lost executor does not recompute ACL parsing, and joins see its size).
+        Shared by every privilege result of an audit, so each type's are computed once and
+        written to the checkpoint folder (the plans that use them stay small, a lost executor
+        does not recompute ACL parsing, and joins see their size).  ACLs of other types are
+        not parsed.
         """
-        cols = ["cluster_id", "db_name", "object_type", "object_oid", "schema_oid", "kind", "grantee",
-                "privilege"]
-        return materialize(privilege_grants(self.objects, self.cat.roles).select(*cols).distinct(), "grants")
+        cols = ["cluster_id", "db_name", "object_type", "object_oid", "grantee", "privilege"]
+        missing = [t for t in object_types if t not in self._grants]
+        if missing:
+            objects = self.objects.where(F.col("object_type").isin(missing))
+            found = materialize(privilege_grants(objects, self.cat.roles).select(*cols).distinct(), "grants")
+            self._grants |= {t: found.where(F.col("object_type") == t) for t in missing}
+        return reduce(DataFrame.unionByName, [self._grants[t] for t in object_types])
 
     def scoped_objects(self) -> DataFrame:
-        """Every object of every scoped database, per request."""
-        return self.scope.select("request_id", "cluster_id", "db_name").join(
-            self.objects, ["cluster_id", "db_name"], "inner")
+        """Every object of every scoped database, per request; written once, as its holders are found in several branches."""
+        return materialize(self.scope.select("request_id", "cluster_id", "db_name").join(
+            self.objects.drop("acl"), ["cluster_id", "db_name"], "inner"), "scoped-objects")
 
-    def holdings(self, objects: DataFrame, with_via: bool = True, superusers: bool = True) -> DataFrame:
+    def holdings(self, objects: DataFrame, with_via: bool = True, superusers: bool = True,
+                 object_types: tuple[str, ...] = OBJECT_TYPES) -> DataFrame:
         """(request_id, cluster_id, db_name, role_name, object_type, object_oid, privilege, via).
 
         ``objects`` has request_id, cluster_id, db_name, object_type, object_oid
         and kind.  ``via`` names the principal the privilege comes through: the
         role itself, another inherited role, PUBLIC, or one of the built-in data
         roles.  Superuser rows (via null) are added when ``superusers`` is set.
+        ``object_types`` names the types that ``objects`` can hold.
         """
         key = ["request_id", "cluster_id", "db_name"]
         objs = objects.select(*key, "object_type", "object_oid", "kind")
-        grants = objs.join(self.grants.drop("schema_oid", "kind"),
+        grants = objs.join(self.grants(*object_types),
                            ["cluster_id", "db_name", "object_type", "object_oid"], "inner")
         direct = (grants.filter(F.col("grantee") != PUBLIC)
                   .join(self.principals.withColumnRenamed("principal", "grantee"), key + ["grantee"], "inner")

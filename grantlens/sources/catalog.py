@@ -41,11 +41,15 @@ class Catalog:
         """Read every catalog table under ``base`` with its declared schema."""
         return cls.from_tables({t: read_table(spark, base, t) for t in CATALOG_TABLES}, dedupe)
 
-    def for_clusters(self, clusters: DataFrame) -> "Catalog":
-        """Restrict every table to the clusters in ``clusters(cluster_id)``."""
-        keep = clusters.select("cluster_id").distinct()
-        return Catalog(**{f.name: getattr(self, f.name).join(keep, "cluster_id", "left_semi")
-                          for f in fields(self)})
+    def restricted(self, clusters: DataFrame, databases: DataFrame) -> "Catalog":
+        """Only the roles of ``clusters(cluster_id)`` and the objects of ``databases(cluster_id, db_name)``.
+
+        Both are applied before copies are removed and ACLs are parsed: the keys of the copies
+        hold them, so the optimizer moves the joins below.
+        """
+        of_cluster, of_db = clusters.select("cluster_id").distinct(), databases.select("cluster_id", "db_name").distinct()
+        return Catalog(**{f.name: getattr(self, f.name).join(of_cluster, "cluster_id", "left_semi") if f.name in ("roles", "members")
+                          else getattr(self, f.name).join(of_db, ["cluster_id", "db_name"], "left_semi") for f in fields(self)})
 
 
 def scan_report(tables: dict[str, DataFrame]) -> DataFrame:
