@@ -11,10 +11,10 @@ from __future__ import annotations
 import functools
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantlens.llm.samples import held_out
+from grantlens.llm.samples import held_out, smallest_hashes
 
 UNKNOWN = "und"
 
@@ -29,14 +29,23 @@ def _letters(text: str) -> bytes:
     return text.lower().encode().translate(None, _SIGNS)
 
 
+def excerpt(text: Column, chars: int, parts: int = 6) -> Column:
+    """The text, or if it is longer than ``chars``, as much from ``parts`` places spread over all of it."""
+    each = chars // parts
+    places = [1 + (F.length(text) - each) * i / (parts - 1) for i in range(parts)]
+    return F.when(F.length(text) <= chars, text).otherwise(F.concat_ws("\n", *(F.substring(text, p.cast("int"), F.lit(each)) for p in places)))
+
+
 def learn_dictionaries(docs: DataFrame, texts_per_language: int = 80, chars_per_text: int = 1500,
                        id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> dict[str, bytes]:
-    """One raw dictionary a language, from a bounded sample of training documents chosen by hash."""
+    """One raw dictionary a language, from a bounded sample of training documents chosen by hash.
+
+    Each of ``texts_per_language`` documents gives an :func:`excerpt` of ``chars_per_text`` characters.
+    """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(lang_col).alias("lang")) \
         .where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = rows.withColumn("nth", F.row_number().over(first)).where(F.col("nth") <= texts_per_language).drop("nth")
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.substring(text_col, 1, chars_per_text).alias("text"))
+    chosen = smallest_hashes(rows, "lang", texts_per_language)
+    texts = docs.select(F.col(id_col).alias("doc_id"), excerpt(F.col(text_col), chars_per_text).alias("text"))
     found = texts.join(F.broadcast(chosen), "doc_id").where("text is not null").orderBy("doc_id", "text").collect()
     languages = sorted({r["lang"] for r in found})
     return {lang: _letters("\n".join(dict.fromkeys(r["text"] for r in found if r["lang"] == lang))) for lang in languages}

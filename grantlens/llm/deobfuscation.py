@@ -77,7 +77,9 @@ class Restorer:
             if spaced and at % 2:
                 steps.append([("", 0.5), (" ", 1.0)])
             elif sign in READINGS:
-                steps.append([(r, 0.7) for r in READINGS[sign]] + [("", 6.0)])
+                # Between letters a sign stands for one; elsewhere it may mean nothing.
+                within = span[at - 1:at].isalpha() and span[at + 1:at + 2].isalpha()
+                steps.append([(r, 0.7) for r in READINGS[sign]] + [("", 6.0)] * (not within))
             else:
                 steps.append([(sign, 0.0)] + ([("", 0.2)] if sign == last else []))
             last = sign

@@ -1,17 +1,16 @@
 """Nearest neighbours by a permutation index.
 
-Every vector is represented by its nearest pivots in order of nearness, and is
-posted in the inverted files of the first few.  A query opens the files of its own
-nearest pivots and ranks what it finds there by the footrule distance between the
-two orders.  The cosines of the best set a bar, and every further row that may reach
-it is compared too: a row is only left out if its angle to a pivot proves it too far
-away.  So the result is exact however the vectors lie.  The index is kept in blocks
-of rows, and the queries in blocks too, so that no task holds either table whole.
+A few vectors serve as pivots.  Every vector is represented by the order of all pivots
+from the nearest to the farthest, and is posted in the inverted files of its nearest
+ones.  Near vectors see the pivots in nearly the same order.  So a query opens only the
+files of its own nearest pivots, ranks what lies there by the footrule distance between
+the orders, the sum of how far each pivot moves, and compares only the best by cosine.
+Files that many rows share are split, so that no task holds more than a block of them.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -20,11 +19,8 @@ from pyspark.sql import functions as F
 
 from grantlens.session import materialize
 
-# Indexed rows and queries that a task handles at once.
-BLOCK_ROWS, QUERY_ROWS = 8192, 4096
-
-# More than rounding can change an angle or a cosine by.
-ANGLE_ERROR, COSINE_ERROR = 1e-6, 1e-12
+# Rows of a file that a task handles at once.
+BLOCK_ROWS = 4096
 
 
 def usable(vector: Column) -> Column:
@@ -33,141 +29,105 @@ def usable(vector: Column) -> Column:
     return vector.isNotNull() & F.coalesce(finite, F.lit(False)) & F.exists(vector, lambda x: x != 0)
 
 
-def pivot_order(units: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """The pivots in order of their nearness to each vector by cosine, nearest first."""
+def scaled(vectors: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors, each times a power of two that keeps its squares within range, and their lengths."""
+    raw = np.stack(vectors.to_numpy()).astype(np.float64)
+    raw = np.ldexp(raw, -np.frexp(np.abs(raw).max(axis=1))[1][:, None])
+    return raw, np.sqrt((raw * raw).sum(1))
+
+
+def pivot_orders(units: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """The pivots from the nearest to the farthest of each vector."""
     return np.argsort(-(units @ pivots.T), axis=1, kind="stable")
 
 
-def spread_pivots(units: np.ndarray, most: int) -> np.ndarray:
-    """Up to ``most`` of the vectors, none close to another: pivots within one cluster would all say the same."""
-    kept: list[np.ndarray] = []
-    for unit in units:
-        if len(kept) < most and (not kept or (np.array(kept) @ unit).max() < 0.9):
-            kept.append(unit)
-    return np.array(kept)
-
-
-def angles(cosines: np.ndarray) -> np.ndarray:
-    return np.arccos(np.clip(cosines, -1, 1))
-
-
-class PivotFiles:
-    """One block of the index: the pivots' inverted files and each row's places of the pivots."""
-
-    def __init__(self, units: np.ndarray, pivots: np.ndarray, length: int, files: int):
-        self.units, self.pivots, self.length, self.open = units, pivots, min(length, len(pivots)), files
-        self.angles = angles(pivots @ units.T)
-        order = pivot_order(units, pivots)
-        self.places = self._places(order)
-        posted = order[:, :files]
-        rows = np.repeat(np.arange(len(order)), posted.shape[1])
-        by_pivot = np.argsort(posted, axis=None, kind="stable")
-        ends = np.cumsum(np.bincount(posted.ravel(), minlength=len(pivots)))
-        self.files = np.split(rows[by_pivot], ends[:-1])
-
-    def _places(self, order: np.ndarray) -> np.ndarray:
-        """Where each pivot stands in the orders; those beyond the kept length count as last."""
-        places = np.empty(order.shape, np.int16)
-        np.put_along_axis(places, order, np.arange(order.shape[1], dtype=np.int16)[None], 1)
-        return np.minimum(places, self.length)
-
-    def candidates(self, unit: np.ndarray, most: int, least: int) -> np.ndarray:
-        """The ``most`` rows nearest by footrule in the opened files; all rows' files open for under ``least``.
-
-        Vectors shorter than the orders are compared faster than these, so all their rows are taken.
-        """
-        order = pivot_order(unit[None], self.pivots)
-        seen = np.zeros(len(self.places), bool)
-        for pivot in order[0, :self.open]:
-            seen[self.files[pivot]] = True
-        rows = np.flatnonzero(seen)
-        if len(rows) < least:
-            rows = np.arange(len(seen))
-        if len(rows) > most and len(unit) > self.length:
-            footrule = np.abs(self.places[rows] - self._places(order)).sum(1, dtype=np.int64)
-            rows = rows[np.argpartition(footrule, most)[:most]]
-        return rows
-
-    def _cosines(self, rows: np.ndarray, unit: np.ndarray) -> np.ndarray:
-        """Picking out most of the rows would take longer than comparing all."""
-        return (self.units @ unit)[rows] if 2 * len(rows) > len(self.units) else self.units[rows] @ unit
-
-    def nearest(self, unit: np.ndarray, k: int, most: int) -> np.ndarray:
-        """All rows at least as near as the ``k``-th nearest; ``most`` candidates set the first bar."""
-        cosines = self._cosines(self.candidates(unit, most, k), unit)
-        bar = np.partition(cosines, -k)[-k] if len(cosines) > k else cosines.min()
-        # By the triangle inequality, two vectors differ at least as much as their angles to any pivot.
-        to_pivots = angles(self.pivots @ unit)
-        pivot = to_pivots.argmin()
-        rows = np.flatnonzero(np.abs(self.angles[pivot] - to_pivots[pivot]) <= angles(bar) + ANGLE_ERROR)
-        cosines = self._cosines(rows, unit)
-        if len(rows) > k:
-            bar = np.partition(cosines, -k)[-k]
-        return rows[cosines >= bar - COSINE_ERROR]
-
-
-def _lengths(vectors: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    raw = np.stack(vectors.to_numpy()).astype(np.float64)
-    return raw, np.sqrt((raw * raw).sum(1))
+def pivot_places(orders: np.ndarray) -> np.ndarray:
+    """Where each pivot stands in the orders."""
+    places = np.empty(orders.shape, np.int16)
+    np.put_along_axis(places, orders, np.arange(orders.shape[1], dtype=np.int16)[None], 1)
+    return places
 
 
-def search(vectors: DataFrame, queries: DataFrame, k: int = 5, pivots: int = 256, order_length: int = 256,
-           files: int = 32, rerank: int = 1000, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
-    """The ``k`` nearest rows of ``vectors`` to each row of ``queries``: ``query_id, rank, vec_id, score``.
+def footrule(places: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """How far the pivots move between one order and each of the others."""
+    return np.abs(places - asked).sum(1, dtype=np.int32)
+
+
+def promising(distances: np.ndarray, most: int) -> np.ndarray:
+    """The ``most`` rows with the smallest distances, and all that tie with the last of them."""
+    if len(distances) <= most:
+        return np.arange(len(distances))
+    return np.flatnonzero(distances <= np.partition(distances, most - 1)[most - 1])
+
+
+def search(vectors: DataFrame, queries: DataFrame, k: int = 5, pivots: int = 256, posted: int = 4, opened: int = 64,
+           rerank: int = 256, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+    """The ``k`` nearest rows of ``vectors`` found for each row of ``queries``: ``query_id, rank, vec_id, score``.
 
     Both tables have ``id_col`` and ``vector_col``; a row is no neighbour of itself.
     Equal vectors are searched once and share their result, so any number of copies
     costs no more than one.  Nearest come first by cosine, ties by the smaller id; a
-    query gets all candidates if there are fewer than ``k``.  Unusable vectors (see
-    :func:`usable`) and those not of the commonest length take no part; repeated rows
-    count once; other columns are ignored.  The ``pivots`` come from a sample of the vectors,
-    every row is indexed, and the ``rerank`` most promising rows of each block decide how
-    near a row must be; none that is as near is missed.
+    query gets all candidates if there are fewer than ``k``.  Rows without an id, unusable
+    vectors (see :func:`usable`) and those not of the commonest length take no part;
+    repeated rows count once; other columns are ignored.
+
+    The ``pivots`` are a sample of the vectors.  Every row is posted in the files of its ``posted``
+    nearest pivots, a query opens those of its ``opened`` nearest, and in each block of a file the
+    ``rerank`` best by footrule are compared.  More of any of them finds more of the true neighbours.
     """
     spark = vectors.sparkSession
     names = lambda rows: rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector")) \
-        .where(usable(F.col("vector"))).withColumn("vector", F.col("vector").cast("array<double>"))
-    empty = spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+        .where(F.col("id").isNotNull() & usable(F.col("vector"))).withColumn("vector", F.col("vector").cast("array<double>"))
     lengths = names(vectors).groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     if lengths is None:
-        return empty
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     of_length = lambda rows: names(rows).where(F.size("vector") == lengths["n"])
 
     # Of equal vectors, only the k + 1 smallest ids can be anyone's neighbours.
     nth = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     classes = materialize(of_length(vectors).distinct().withColumn("nth", nth).where(F.col("nth") <= k + 1)
                           .groupBy("vector").agg(F.array_sort(F.collect_list("id")).alias("ids")), "vector_classes")
-    count = classes.count()
-    sample = classes.orderBy(F.xxhash64("vector"), "vector").limit(4 * pivots).toPandas()
-    raw, norm = _lengths(sample["vector"])
-    chosen = spread_pivots(raw / norm[:, None], pivots)
-
-    asked = materialize(of_length(queries).groupBy("vector").agg(F.min("id").alias("query")), "vector_queries")
-    blocks, parts = math.ceil(count / BLOCK_ROWS), math.ceil(asked.count() / QUERY_ROWS)
-    spread = lambda n: F.explode(F.sequence(F.lit(0), F.lit(max(n, 1) - 1)))
-    indexed = classes.withColumn("block", F.pmod(F.xxhash64("vector"), F.lit(blocks)).cast("int")).withColumn("part", spread(parts))
-    probes = asked.withColumn("part", F.pmod(F.xxhash64("vector"), F.lit(max(parts, 1))).cast("int")).withColumn("block", spread(blocks))
+    raw, norm = scaled(classes.orderBy(F.xxhash64("vector"), "vector").limit(pivots).toPandas()["vector"])
+    chosen = raw / norm[:, None]
+
+    def in_files(rows: DataFrame, files: int) -> DataFrame:
+        """Each row once for each of its nearest pivots."""
+        def nearest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                if len(batch):
+                    raw, norm = scaled(batch["vector"])
+                    yield batch.assign(pivot=list(pivot_orders(raw / norm[:, None], chosen)[:, :files].astype(np.int32)))
+        fields = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+        return rows.mapInPandas(nearest, f"{fields}, pivot array<int>").withColumn("pivot", F.explode("pivot"))
+
+    asked = of_length(queries).groupBy("vector").agg(F.min("id").alias("query"))
+    members = materialize(of_length(queries).distinct().join(asked, "vector").select(F.col("id").alias("query_id"), "query"), "query_members")
+    index = materialize(in_files(classes, posted), "pivot_files")
+    blocks = index.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
+    indexed = index.join(blocks, "pivot").withColumn("block", F.pmod(F.xxhash64("vector"), F.col("blocks"))).drop("blocks")
+    probes = in_files(asked, opened).join(blocks, "pivot").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).drop("blocks")
+    probes = probes.toDF(*probes.columns)  # columns of its own, apart from those of the indexed rows
 
     def compare(rows: pd.DataFrame, probes: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(rows) and len(probes):
-            (raw, norm), (asked_raw, asked_norm) = _lengths(rows["vector"]), _lengths(probes["vector"])
-            index = PivotFiles(raw / norm[:, None], chosen, order_length, files)
+            (raw, norm), (asked_raw, asked_norm) = scaled(rows["vector"]), scaled(probes["vector"])
+            places, asked_places = (pivot_places(pivot_orders(r / n[:, None], chosen)) for r, n in ((raw, norm), (asked_raw, asked_norm)))
             ids = rows["ids"].to_numpy()
             firsts = np.array([one[0] for one in ids])
-            for query, vector, size in zip(probes["query"], asked_raw, asked_norm):
-                near = index.nearest(vector / size, k + 1, rerank)
+            for query, vector, size, asked in zip(probes["query"], asked_raw, asked_norm, asked_places):
+                near = promising(footrule(places, asked), rerank)
                 score = (raw[near] * vector).sum(1) / (norm[near] * size)
                 for i in np.lexsort((firsts[near], -score))[:k + 1]:
                     found += [(query, one, score[i]) for one in ids[near[i]]]
         return pd.DataFrame(found, columns=["query", "vec_id", "score"]).astype({"query": "int64", "vec_id": "int64"})
 
-    near = indexed.groupBy("block", "part").cogroup(probes.groupBy("block", "part")).applyInPandas(
+    near = indexed.groupBy("pivot", "block").cogroup(probes.groupBy("pivot", "block")).applyInPandas(
         compare, "query long, vec_id long, score double")
+    # A row is found once in every opened file that it is posted in.
     best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
-    found = near.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1)
-
-    members = of_length(queries).distinct().join(asked, "vector").select(F.col("id").alias("query_id"), "query")
+    found = near.groupBy("query", "vec_id").agg(F.max("score").alias("score")) \
+        .withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("place"))
     return members.join(found, "query").where(F.col("vec_id") != F.col("query_id")).withColumn("rank", rank) \
         .where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

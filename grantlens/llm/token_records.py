@@ -33,15 +33,19 @@ def masked(data: bytes) -> int:
     return (((crc >> 15) | (crc << 17)) + 0xA282EAD8) & 0xFFFFFFFF
 
 
-def frame(doc_id: int, ids: np.ndarray) -> bytes:
+# Set beside the width of the ids in records of documents without an id.
+NO_DOC_ID = 8
+
+
+def frame(doc_id: int | None, ids: np.ndarray) -> bytes:
     """One record; ids that fit are stored in two bytes each."""
     narrow = not len(ids) or int(ids.max()) < 1 << 16
-    payload = _DOC.pack(doc_id, 2 if narrow else 4) + ids.astype("<u2" if narrow else "<u4").tobytes()
+    payload = _DOC.pack(doc_id or 0, (2 if narrow else 4) | NO_DOC_ID * (doc_id is None)) + ids.astype("<u2" if narrow else "<u4").tobytes()
     size = struct.pack("<Q", len(payload))
     return size + _TAIL.pack(masked(size)) + payload + _TAIL.pack(masked(payload))
 
 
-def read_record(stream) -> tuple[int, np.ndarray] | None:
+def read_record(stream) -> tuple[int | None, np.ndarray] | None:
     """The next record of an open file, or None at its end; a damaged record raises ValueError."""
     head = stream.read(_HEAD.size)
     if not head:
@@ -53,10 +57,10 @@ def read_record(stream) -> tuple[int, np.ndarray] | None:
     if len(payload) < size or len(check) < _TAIL.size or _TAIL.unpack(check)[0] != masked(payload):
         raise ValueError("damaged record payload")
     doc_id, width = _DOC.unpack_from(payload)
-    return doc_id, np.frombuffer(payload, f"<u{width}", offset=_DOC.size).astype("<u4")
+    return None if width & NO_DOC_ID else doc_id, np.frombuffer(payload, f"<u{width & ~NO_DOC_ID}", offset=_DOC.size).astype("<u4")
 
 
-def read_at(path: str, numbers: list[int]) -> Iterator[tuple[int, np.ndarray]]:
+def read_at(path: str, numbers: list[int]) -> Iterator[tuple[int | None, np.ndarray]]:
     """Records of one file by number, in the order asked for, through its offset index."""
     system, name = fs.FileSystem.from_uri(path)
     with system.open_input_file(name + ".idx") as file:
@@ -76,7 +80,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     files before it.  Each attempt of a task writes a file of its own name, and only
     files named in the returned table count, so lost executors leave no half-written
     or doubled data behind.  A null or empty text holds the end id alone; repeated
-    ids stay separate records; an empty table gives no files.
+    ids stay separate records, and documents without an id come first; an empty table gives no files.
     """
     encode = encode_batches(tokenizer, end_id, ("doc_id", "text"))
     base = f"{folder.rstrip('/')}/tokens-{uuid.uuid4().hex}"

@@ -7,11 +7,14 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import zstandard
+from pyspark.sql import functions as F
 from pyspark.sql import functions as F
 
 from grantlens.llm import compression_language, deobfuscation, line_cleaning, rule_ensemble, url_filter
 from grantlens.llm import jobs
-from grantlens.llm.samples import held_out
+from grantlens.llm.samples import held_out, smallest_hashes
+from tests.llm.conftest import invented_text
 
 
 @pytest.mark.parametrize("job, label, least", [(jobs.quality_scores, "quality", 0.95), (jobs.toxicity_scores, "toxic", 0.93)])
@@ -56,12 +59,43 @@ def test_every_obfuscated_spelling_is_scored(spark):
     counts = deobfuscation.count_characters(docs)
     weights = deobfuscation.learn_words(docs, docs.selectExpr("doc_id", "int(doc_id % 2) toxic"), counts)
     # Made-up obfuscations: last signs, doubled letters, underscores, signs among spaced letters.
-    written = ["worthle$$", "worthle$$!", "stuupid", "wworthlesss", "i_d_i_o_t", "m 0 r 0 n", "m_0_r_0_n", "mor0n", "moon", "hello!", "less"]
+    written = ["worthle$$", "worthle$$!", "stuupid", "wworthlesss", "i_d_i_o_t", "m 0 r 0 n", "m_0_r_0_n", "mor0n", "id1ot", "1d1ot", "moon", "hello!", "less"]
     texts = spark.createDataFrame([(i, f"see the {w} there") for i, w in enumerate(written)], "doc_id long, text string")
     found = {written[r.doc_id]: r.score > 0.5 for r in deobfuscation.score_toxicity(texts, weights, counts).collect()}
     assert found == {w: w not in ("moon", "hello!", "less") for w in written}
 
 
+def test_samples_are_the_smallest_hashes_of_each_class(spark):
+    rows = spark.range(60_000).selectExpr("id doc_id", "int(id % 50 = 0) label", "id % 3 = 0 as odd")
+    chosen = smallest_hashes(rows, "label", 300).collect()
+    for label in (0, 1):
+        ranked = rows.where(f"label = {label}").selectExpr("doc_id", "xxhash64(doc_id) h").orderBy("h").limit(300).collect()
+        assert {r.doc_id for r in chosen if r.label == label} == {r.doc_id for r in ranked}
+    assert smallest_hashes(rows.limit(5), "label", 300).count() == 5 and smallest_hashes(rows.limit(0), "label", 3).count() == 0
+
+
+def test_excerpts_come_from_the_whole_text(spark):
+    long = "".join(chr(97 + i // 1000) for i in range(10_000))
+    texts = spark.createDataFrame([(long,), ("short",), (None,)], "text string")
+    found = [r[0] for r in texts.select(compression_language.excerpt(F.col("text"), 60)).collect()]
+    assert found[0].split("\n") == [long[at:at + 10] for at in (0, 1998, 3996, 5994, 7992, 9990)] and found[1:] == ["short", None]
+
+
+def test_language_is_that_of_the_smallest_result(spark, sf_mid):
+    """Against compressing each text by hand."""
+    texts = {lang: invented_text(seed, 300) for seed, lang in enumerate(("aa", "bb", "cc"))}
+    dictionaries = {lang: text.encode() for lang, text in texts.items()}
+    asked = [" ".join(text.split()[at:at + 30]) for text in texts.values() for at in (0, 100, 200)]
+    docs = spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string")
+    for row in compression_language.predict_languages(docs, dictionaries).collect():
+        sizes = {}
+        for lang, data in dictionaries.items():
+            words = zstandard.ZstdCompressionDict(data, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            plain = asked[row.doc_id].lower().encode()
+            sizes[lang] = len(zstandard.ZstdCompressor(dict_data=words, level=6, write_content_size=False).compress(plain))
+        assert row.lang_pred == min(sorted(sizes), key=sizes.get)
+
+
 def test_line_measures_equal_plain_counts(odd_docs, odd_texts):
     for r in line_cleaning.clean_lines(odd_docs).collect():
         text = odd_texts[r.doc_id] or ""

@@ -84,6 +84,26 @@ def test_neighbours_within_tight_clusters(spark, clusters):
         assert [r.vec_id for r in sorted(found) if r.query_id == query] == np.argsort(-near)[:5].tolist()
 
 
+def test_pivot_orders_tell_near_from_far():
+    made = np.random.default_rng(4)
+    units = made.normal(size=(400, 24))
+    units[1] = units[0] + 0.1 * made.normal(size=24)
+    units /= np.linalg.norm(units, axis=1)[:, None]
+    places = permutation_index.pivot_places(permutation_index.pivot_orders(units, units[50:150]))
+    distances = permutation_index.footrule(places, places[0])
+    assert distances[0] == 0 and distances[1] == np.sort(distances)[1]
+    assert distances[7] == sum(abs(int(a) - int(b)) for a, b in zip(places[0], places[7]))
+    assert permutation_index.promising(np.array([3, 1, 2, 2, 9]), 2).tolist() == [1, 2, 3]
+
+
+def test_very_large_and_very_small_components(spark):
+    rows = [(0, [1e200, 1e200]), (1, [1.0, 1.0]), (2, [3e-200, 0.0]), (3, [-1e-320, 1e-320]), (None, [1.0, 1.0]), (None, None)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = sorted(permutation_index.search(table, table.where("vec_id = 0 or vec_id is null")).collect())
+    assert [(r.query_id, r.rank, r.vec_id) for r in found] == [(0, 1, 1), (0, 2, 2), (0, 3, 3)]
+    assert np.allclose([r.score for r in found], [1, 0.5 ** 0.5, 0])
+
+
 def test_few_and_no_vectors(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 1.0])], "vec_id long, embedding array<double>")
     found = sorted(permutation_index.search(table, table.where("vec_id = 0")).collect())

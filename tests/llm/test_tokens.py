@@ -93,6 +93,16 @@ def test_long_lists_of_one_word_lines(vocabulary, name):
     assert [model.encode(t) + _packed([2]) for t in texts] == [_packed(ids) for ids in _library_ids(vocabulary(name), texts)]
 
 
+def test_documents_without_an_id_keep_their_tokens(spark, vocabulary):
+    docs = spark.createDataFrame([(5, "one"), (None, "two words"), (0, None), (None, None)], "doc_id long, text string")
+    path = vocabulary("byte_bpe_50k.json")
+    found = token_records.read_token_files(token_records.write_token_files(docs, checkpoint_dir(spark), path)).collect()
+    one, two, none = _library_ids(path, ["one", "two words", None])
+    expected = {(None, _packed(two)), (None, _packed(none)), (0, _packed(none)), (5, _packed(one))}
+    assert {(r.doc_id, bytes(r.ids)) for r in found} == expected and len(found) == 4
+    assert [r.doc_id for r in sorted(found, key=lambda r: r.start)] == [None, None, 0, 5]
+
+
 def test_damaged_records_are_refused():
     record = token_records.frame(7, np.array([1, 70_000], "<u4"))
     doc_id, ids = token_records.read_record(io.BytesIO(record))
