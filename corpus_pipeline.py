@@ -3,7 +3,9 @@
 Low-quality documents go first, then toxic ones; of each group of near copies one
 document stays; the rest is packed.  Every stage works on all documents that the
 one before it kept, which lie between the stages as Parquet tables in the shared
-folder that ``spark.checkpoint.dir`` names.
+folder that ``spark.checkpoint.dir`` names.  Documents without an id stay, repeated rows
+share their verdict, empty and null texts are judged like any other, and an empty table
+gives an empty result.
 """
 
 from __future__ import annotations
@@ -21,12 +23,17 @@ def _labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/labels.parquet")
 
 
+def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The documents whose id is among ``kept``, and those without an id, of which no verdict can be told apart."""
+    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(docs.columns).unionByName(docs.where("doc_id is null"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the rule ensemble finds good."""
     rules = rule_ensemble.fit_rules(docs, _labels(spark, sf_dir))
     # Written first: a filter on the score would be pushed down and repeat the text statistics for every rule.
     good = materialize(rule_ensemble.score_quality(docs, rules), "quality_scores").where(f"score >= {GOOD_QUALITY}")
-    return docs.join(good.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return _only(docs, good)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +47,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies."""
     first = group_join.similar_components(docs).where("component_id = doc_id")
-    return docs.join(first.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return _only(docs, first)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
