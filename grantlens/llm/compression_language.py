@@ -33,7 +33,7 @@ def excerpt(text: Column, chars: int, parts: int = 6) -> Column:
     """The text, or if it is longer than ``chars``, as much from ``parts`` places spread over all of it."""
     each = chars // parts
     places = [1 + (F.length(text) - each) * i / (parts - 1) for i in range(parts)]
-    return F.when(F.length(text) <= chars, text).otherwise(F.concat_ws("\n", *(F.substring(text, p.cast("int"), F.lit(each)) for p in places)))
+    return F.when(F.length(text) > chars, F.concat_ws("\n", *(F.substring(text, p.cast("int"), F.lit(each)) for p in places))).otherwise(text)
 
 
 def learn_dictionaries(docs: DataFrame, texts_per_language: int = 80, chars_per_text: int = 1500,
