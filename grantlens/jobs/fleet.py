@@ -2,27 +2,33 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
+from grantlens.model import CATALOG_TABLES
 from grantlens.operators import fleet
-from grantlens.session import checkpoint_dir
+from grantlens.session import new_folder
 from grantlens.sources import catalog as catalog_source
 from grantlens.sources import loads
 from grantlens.sources.catalog import Catalog
-from grantlens.sources.tables import read_table
+from grantlens.sources.tables import check_schema, read_table
+
 
+def catalog_scan(spark: SparkSession, base: str, out_base: str | None = None) -> DataFrame:
+    """Load all catalog exports; rows read and distinct rows kept per cluster and catalog table.
 
-def catalog_scan(spark: SparkSession, base: str) -> DataFrame:
-    """Rows read and distinct rows kept per cluster and catalog table."""
-    return catalog_source.catalog_scan(spark, base)
+    The distinct rows are written to the catalog tables under ``out_base`` (a new shared folder by
+    default), where they replace the clusters present.  A table without a declared column is refused.
+    """
+    for name in CATALOG_TABLES:
+        check_schema(spark, base, name)
+    tables = {name: read_table(spark, base, name) for name in CATALOG_TABLES}
+    loads.write_catalog(Catalog(*(rows.distinct() for rows in tables.values())), out_base or new_folder(spark, "catalog"))
+    return catalog_source.scan_report(tables)
 
 
 def catalog_load(spark: SparkSession, base: str, out_base: str | None = None) -> DataFrame:
     """Load the dated exports into current tables under ``out_base`` (a new shared folder by default)."""
-    out_base = out_base or f"{checkpoint_dir(spark).rstrip('/')}/catalog-{uuid.uuid4().hex}"
-    return loads.load_exports(read_table(spark, base, "catalog_exports"), out_base)
+    return loads.load_exports(read_table(spark, base, "catalog_exports"), out_base or new_folder(spark, "catalog"))
 
 
 def fleet_inventory(spark: SparkSession, base: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlens.model import READ_ALL_ROLE, WRITE_ALL_ROLE
+from grantlens.operators.cycles import cyclic_groups
 from grantlens.session import materialize
 
 ROLE_ATTRS = ["can_login", "conn_limit", "is_super", "inherit", "create_db", "create_role",
@@ -155,49 +156,16 @@ def role_closure(roles: DataFrame, members: DataFrame) -> DataFrame:
             .select("cluster_id", "role_name", "principal").distinct())
 
 
-def cycle_edges(edges: DataFrame) -> DataFrame:
-    """The edges that can lie on a cycle: repeatedly drop edges touching a node
-    with no incoming or no outgoing edge left.
-
-    Every edge of a cycle survives, while chains and trees (most of a role
-    hierarchy) are peeled away from both ends, so the reachability that finds
-    cycles runs on a small remainder instead of on all reachable pairs.  Each
-    round writes the remaining edges to the checkpoint folder and compares
-    counts; it ends when a round removes nothing.
-    """
-    current = materialize(edges.select("cluster_id", "src", "dst"), "cycle-edges")
-    rows = current.count()
-    while rows:
-        srcs = current.select("cluster_id", F.col("src").alias("n")).distinct()
-        dsts = current.select("cluster_id", F.col("dst").alias("n")).distinct()
-        inner = srcs.join(dsts, ["cluster_id", "n"], "inner")
-        kept = materialize(
-            current.join(inner.withColumnRenamed("n", "src"), ["cluster_id", "src"], "left_semi")
-            .join(inner.withColumnRenamed("n", "dst"), ["cluster_id", "dst"], "left_semi"), "cycle-edges")
-        kept_rows = kept.count()
-        if kept_rows == rows:
-            break
-        current, rows = kept, kept_rows
-    return current
-
-
 def membership_cycles(roles: DataFrame, members: DataFrame) -> DataFrame:
     """Roles that reach themselves over one or more membership edges.
 
     ``cycle_size`` is the size of the role's strongly connected group (mutual
     reachability), 1 for a lone self-edge.  Inheritance flags are ignored.
-    Reachability runs only on :func:`cycle_edges`, which keeps every cycle.
     """
-    edges = cycle_edges(membership_edges(roles, members, respect_inherit=False))
-    first = edges.select("cluster_id", F.col("src").alias("root"), F.col("dst").alias("node"))
-    reach = reachability(first, edges)
-    back = reach.select("cluster_id", F.col("node").alias("root"), F.col("root").alias("node"))
-    mutual = reach.join(back, ["cluster_id", "root", "node"], "inner")
-    in_cycle = mutual.filter(F.col("root") == F.col("node")).select("cluster_id", "root")
-    sizes = (mutual.join(in_cycle, ["cluster_id", "root"], "left_semi")
-             .groupBy("cluster_id", "root").agg(F.count(F.lit(1)).cast("bigint").alias("cycle_size")))
-    names = roles.select("cluster_id", F.col("role_oid").alias("root"), "role_name")
-    return sizes.join(names, ["cluster_id", "root"], "inner").select("cluster_id", "role_name", "cycle_size")
+    groups = cyclic_groups(membership_edges(roles, members, respect_inherit=False))
+    sizes = groups.groupBy("cluster_id", "group").agg(F.count("*").alias("cycle_size"))
+    names = roles.select("cluster_id", F.col("role_oid").alias("node"), "role_name")
+    return groups.join(sizes, ["cluster_id", "group"]).join(names, ["cluster_id", "node"]).select("cluster_id", "role_name", "cycle_size")
 
 
 def privileged_roles(roles: DataFrame, members: DataFrame) -> DataFrame:

@@ -70,8 +70,3 @@ def scan_report(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("cluster_id", "table_name", "rows_read", "rows_kept")
-
-
-def catalog_scan(spark: SparkSession, base: str) -> DataFrame:
-    """Scan report of the catalog exports under ``base``."""
-    return scan_report({t: read_table(spark, base, t) for t in CATALOG_TABLES})

@@ -3,7 +3,8 @@
 Every load appends its rows under its own name and then, in one small table, the
 clusters that it brought.  A reader takes each cluster's newest load, so a
 reloaded cluster keeps no older rows, even in a table that is now empty for it; a
-load that broke off half way is never seen.
+load that broke off half way is never seen.  Tables are partitioned by cluster, so a
+reader of one cluster opens its files alone.
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from grantlens.model import CATALOG_TABLES, KEYS
+from grantlens.model import CATALOG_TABLES, KEYS, SCHEMAS
 from grantlens.session import materialize
 from grantlens.sources.catalog import Catalog
 from grantlens.sources.tables import table_path
@@ -34,16 +36,25 @@ def write_load(tables: dict[str, DataFrame], clusters: DataFrame, out_base: str)
     """Append one load; ``clusters`` holds ``cluster_id, taken_ts, export_id`` of all clusters it brings."""
     load = uuid.uuid4().hex
     for name, rows in tables.items():
-        rows.withColumn("load", F.lit(load)).write.mode("append").parquet(table_path(out_base, name))
+        # Rebalanced, so that a cluster has few files and a very large one is still written by many tasks.
+        rows.withColumn("load", F.lit(load)).hint("rebalance", "cluster_id").write.mode("append") \
+            .partitionBy("cluster_id", "load").parquet(table_path(out_base, name))
     clusters.select("cluster_id", "taken_ts", "export_id", F.lit(load).alias("load")) \
         .write.mode("append").parquet(table_path(out_base, "loads"))
 
 
+def _stored(name: str) -> T.StructType:
+    """The fields of a written table; given on reading, lest a cluster's name be taken for a number."""
+    fields = SCHEMAS[name].fields[1:] if name in SCHEMAS else T.StructType.fromDDL(EXPORT_LISTS[name]).fields
+    return T.StructType([T.StructField("cluster_id", T.StringType()), *fields, T.StructField("load", T.StringType())])
+
+
 def read_current(spark: SparkSession, out_base: str, name: str) -> DataFrame:
     """The rows of table ``name`` from each cluster's newest load."""
     loads = spark.read.parquet(table_path(out_base, "loads"))
     newest = loads.groupBy("cluster_id").agg(F.max_by("load", F.struct("taken_ts", "export_id", "load")).alias("load"))
-    return spark.read.parquet(table_path(out_base, name)).join(newest, ["cluster_id", "load"], "left_semi").drop("load")
+    rows = spark.read.schema(_stored(name)).parquet(table_path(out_base, name))
+    return rows.join(newest, ["cluster_id", "load"], "left_semi").select([c for c in _stored(name).names if c != "load"])
 
 
 def write_catalog(catalog: Catalog, out_base: str) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from grantlens.functions.acl import explode_acl
 from grantlens.operators import matrices, roles, scope
+from grantlens.operators.cycles import cyclic_groups
 from grantlens.operators.privileges import Access
 from tests.builders import C, catalog, df, role, validate_request
 
@@ -80,8 +81,9 @@ def test_cycle_search_keeps_cycles_and_peels_chains(spark):
     pairs = [(1, 2), (2, 3), (3, 2), (4, 4), (5, 6), (6, 7), (3, 7)]
     cat = catalog(spark, roles=[role(i, f"r{i}") for i in range(1, 8)],
                   members=[dict(cluster_id=C, member_oid=m, parent_oid=p) for m, p in pairs])
-    kept = {(r.src, r.dst) for r in roles.cycle_edges(roles.membership_edges(cat.roles, cat.members, False)).collect()}
-    assert kept == {(2, 3), (3, 2), (4, 4)}
+    groups = {r.node: r.group for r in cyclic_groups(roles.membership_edges(cat.roles, cat.members, False)).collect()}
+    assert {(m, p) for m, p in pairs if m in groups and groups[m] == groups.get(p)} == {(2, 3), (3, 2), (4, 4)}
+    assert set(groups) == {2, 3, 4}
     cycles = {(r.role_name, r.cycle_size) for r in roles.membership_cycles(cat.roles, cat.members).collect()}
     assert cycles == {("r2", 2), ("r3", 2), ("r4", 1)}
 

@@ -10,6 +10,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from grantlens.jobs import fleet
+from grantlens.model import CATALOG_TABLES, SCHEMAS
 from grantlens.sources.catalog import scan_report
 from grantlens.sources.loads import load_exports, read_catalog, read_current, write_catalog
 from grantlens.sources.specs import spec_scan
@@ -43,6 +45,21 @@ def test_reload_leaves_no_revoked_membership(spark):
     assert [r.cluster_id for r in read_catalog(spark, out).members.collect()] == ["other:1"]
 
 
+def test_scan_job_writes_distinct_rows_by_cluster(spark, sf_small, tmp_path):
+    report = fleet.catalog_scan(spark, sf_small, str(tmp_path)).collect()
+    assert (tmp_path / "catalog_roles.parquet" / "cluster_id=core-main.fleet.test%3A5432").exists()
+    for name in CATALOG_TABLES:
+        stored, kept = read_current(spark, str(tmp_path), name), {r.cluster_id: r.rows_kept for r in report if r.table_name == name}
+        assert stored.schema.simpleString() == SCHEMAS[name].simpleString()
+        assert {r.cluster_id: r["count"] for r in stored.groupBy("cluster_id").count().collect()} == kept
+
+
+def test_scan_job_refuses_a_table_without_a_declared_column(spark, tmp_path):
+    catalog(spark).roles.drop("inherit").write.parquet(f"{tmp_path}/catalog_roles.parquet")
+    with pytest.raises(ValueError, match="catalog_roles does not have: inherit boolean"):
+        fleet.catalog_scan(spark, str(tmp_path))
+
+
 def test_exports_load_alike_in_any_order(spark):
     # Made-up exports: the newest readable one of each cluster counts.
     body = lambda names, edges: json.dumps({"roles": [{"oid": i, "name": n} for i, n in enumerate(names)],
