@@ -72,9 +72,10 @@ def target_schemas(scope: DataFrame, schemas: DataFrame) -> DataFrame:
             .distinct())
 
 
-def target_objects(tschemas: DataFrame, relations: DataFrame, functions: DataFrame) -> DataFrame:
-    """Base tables (kinds r, p), sequences (S) and all functions in target schemas."""
-    rels = relations.filter(F.col("rel_kind").isin("r", "p", "S")).select(
+def target_objects(tschemas: DataFrame, relations: DataFrame, functions: DataFrame,
+                   table_kinds: tuple[str, ...] = ("r", "p")) -> DataFrame:
+    """Tables (base tables by default), sequences (S) and all functions in target schemas."""
+    rels = relations.filter(F.col("rel_kind").isin(*table_kinds, "S")).select(
         "cluster_id", "db_name", "schema_oid",
         F.when(F.col("rel_kind") == "S", "sequence").otherwise("table").alias("object_type"),
         F.col("rel_oid").alias("object_oid"), F.col("rel_name").alias("object_name"),
