@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlens.operators import access_changes as access_history
-from grantlens.operators import matrices, reach, roles, scope, sections
+from grantlens.operators import matrices, reach, readonly, roles, scope, sections
 from grantlens.operators.privileges import Access, acl_explode as _acl_explode
 from grantlens.operators.privileges import acl_unknown_names as _acl_unknown_names
 from grantlens.operators.privileges import public_exposure as _public_exposure
@@ -209,3 +209,8 @@ def table_reach(spark: SparkSession, base: str) -> DataFrame:
 def access_changes(spark: SparkSession, base: str) -> DataFrame:
     """Table privileges that login roles gained or lost between their cluster's dated exports."""
     return access_history.access_changes(read_exports(read_table(spark, base, "catalog_exports")))
+
+
+def readonly_check(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each audited role can read everything in its target schemas and change nothing."""
+    return readonly.readonly_check(_access(spark, base))

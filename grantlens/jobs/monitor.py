@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from grantlens.operators import activity as act
 from grantlens.operators import probes
 from grantlens.sources.catalog import Catalog
+from grantlens.operators import statements
 from grantlens.sources.tables import read_table
 
 
@@ -116,3 +117,8 @@ def server_start_history(spark: SparkSession, base: str) -> DataFrame:
 def probe_outages(spark: SparkSession, base: str) -> DataFrame:
     """Intervals when no probe worker of a run reached the server."""
     return probes.probe_outages(_probe_log(spark, base))
+
+
+def statement_load(spark: SparkSession, base: str) -> DataFrame:
+    """The SQL statements that keep each cluster busy, whatever their values."""
+    return statements.statement_load(_activity(spark, base))
