@@ -41,11 +41,11 @@ def token_files(spark: SparkSession, base: str) -> DataFrame:
 
 
 def encode_spans(spark: SparkSession, base: str) -> DataFrame:
-    """Encode and decode all documents with the piece model; report digests of ids and texts."""
+    """Encode and decode all documents with the piece model; report digests of ids, texts and the pieces' byte bounds."""
     pieces = piece_spans.encode_pieces(_table(spark, base, "documents"), _vocabulary("piece_bpe_32k.model"))
-    return pieces.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-                         F.sha2("decoded", 256).alias("decoded_sha256"))
+    digest = lambda numbers: F.sha2(F.array_join(F.col(numbers).cast("array<string>"), " "), 256)
+    return pieces.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), digest("ids").alias("ids_sha256"),
+                         F.sha2("decoded", 256).alias("decoded_sha256"), digest("bounds").alias("bounds_sha256"))
 
 
 def line_cleaning(spark: SparkSession, base: str) -> DataFrame:
