@@ -13,10 +13,18 @@ from pyspark.sql import functions as F
 BLANKS = " \t\n\x0b\f\r"
 _BLANK = "[ \\t-\\r]"
 
-# Phrases of pages' furniture, lower case.
-BOILERPLATE = ("all rights reserved", "cookie policy", "privacy policy", "terms of use", "terms of service",
-               "enable javascript", "click here", "subscribe to our", "sign up for", "log in to", "share this",
-               "powered by", "read more", "skip to content", "licensed under")
+# Phrases of pages' furniture by language, lower case.
+BOILERPLATE = {
+    "en": ("all rights reserved", "cookie policy", "privacy policy", "terms of use", "terms of service",
+           "enable javascript", "click here", "subscribe to our", "sign up for", "log in to", "share this",
+           "powered by", "read more", "skip to content", "licensed under"),
+    "de": ("alle rechte vorbehalten", "cookie-richtlinie", "datenschutz", "nutzungsbedingungen", "impressum", "javascript aktivieren",
+           "hier klicken", "newsletter abonnieren", "jetzt anmelden", "weiterlesen", "zum inhalt springen", "artikel teilen"),
+    "fr": ("tous droits réservés", "politique de cookies", "politique de confidentialité", "conditions d'utilisation", "mentions légales",
+           "activer javascript", "cliquez ici", "abonnez-vous", "lire la suite", "aller au contenu", "partager cet article"),
+    "es": ("todos los derechos reservados", "política de cookies", "política de privacidad", "condiciones de uso", "términos de uso", "aviso legal",
+           "activar javascript", "haga clic aquí", "haz clic aquí", "suscríbete", "leer más", "ir al contenido", "compartir este artículo"),
+}
 
 
 def words_of(text: Column) -> Column:
@@ -27,7 +35,7 @@ def words_of(text: Column) -> Column:
 
 # What any failing line holds; texts without it need no look at their lines.
 _MARKS, _LINKS = "[#*$%&<>{}=~^\\\\]+|!!+|\\?\\?+", "[|»›•·]"
-_PHRASES = "(?i)\\b(?:" + "|".join(BOILERPLATE) + ")"
+_PHRASES = "(?iu)\\b(?:" + "|".join(phrase for phrases in BOILERPLATE.values() for phrase in phrases) + ")"
 
 
 def _letters(text: Column) -> Column:

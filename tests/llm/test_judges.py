@@ -120,6 +120,14 @@ def test_lines_are_removed_and_heavy_losses_rejected(spark):
     assert not rows[2].kept and not rows[2].base_failed
 
 
+@pytest.mark.parametrize("line", ["© 2024 Beispiel GmbH. Alle Rechte vorbehalten.", "IMPRESSUM und Datenschutz", "TOUS DROITS RÉSERVÉS", "Lire la suite",
+                                  "Política de privacidad", "SUSCRÍBETE a nuestro boletín", "Read more"])
+def test_page_furniture_of_several_languages(spark, line):
+    good = "\n".join(" ".join(f"word{i}{k}" for k in "abcdefghij") + "." for i in range(8))
+    row = line_cleaning.clean_lines(spark.createDataFrame([(1, f"{good}\n{line}")], "doc_id long, text string")).first()
+    assert row.kept and row.cleaned == good
+
+
 def test_automaton_equals_regular_expressions():
     made = np.random.default_rng(4)
     text = lambda most, letters: "".join(made.choice(list(letters), made.integers(0, most))).encode()
