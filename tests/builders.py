@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from grantlens.model import SCHEMAS
 from grantlens.sources.catalog import Catalog
 
@@ -37,3 +39,8 @@ def validate_request(spark, rid, roles, database="app", schemas=""):
         request_id=rid, tool="validate", host="DB1.test", port="5432", user="admin", password="x",
         database=database, roles=roles, schemas=schemas, extensions="", grants="", search_path="",
         environment="", dry_run=False, rules_file=None)])
+
+
+def sent_whole(rows, key: str) -> list[str]:
+    """The plan's joins on column ``key`` in which one side is sent whole to every executor."""
+    return re.findall(rf"BroadcastHashJoin \[[^\]]*\b{key}#.*", rows._jdf.queryExecution().executedPlan().toString())

@@ -8,7 +8,7 @@ from grantlens.functions.acl import explode_acl
 from grantlens.operators import matrices, roles, scope
 from grantlens.operators.cycles import cyclic_groups
 from grantlens.operators.privileges import Access
-from tests.builders import C, catalog, df, role, validate_request
+from tests.builders import C, catalog, df, role, sent_whole, validate_request
 
 
 def _db(owner=10, acl=None):
@@ -196,3 +196,15 @@ def test_chains_and_cycles_of_any_length(spark):
     assert role_closure(chain.roles, chain.members).count() == 201 * 202 // 2
     ring = catalog(spark, roles=[role(i, f"r{i}") for i in range(100)], members=[edge(i, (i + 1) % 100) for i in range(100)])
     assert [r.cycle_size for r in membership_cycles(ring.roles, ring.members).collect()] == [100] * 100
+
+
+def _audited(spark):
+    cat = catalog(spark, roles=[role(10, "postgres", is_super=True), role(20, "ann"), role(21, "bob")], databases=[_db()],
+                  schemas=[_schema(100, "public")], relations=[_table(1, "t", acl=["ann=r/postgres"])])
+    return Access(cat, validate_request(spark, 1, "ann,bob,postgres"))
+
+
+def test_provenance_sends_no_objects_or_holders_whole(spark):
+    held = _audited(spark).privilege_provenance()
+    assert not sent_whole(held, "object_oid") and not sent_whole(held, "grantee")
+    assert [(r.role_name, r.privilege, r.via) for r in held.where("object_type = 'relation'").collect()] == [("ann", "SELECT", "ann")]
