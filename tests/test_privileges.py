@@ -208,3 +208,9 @@ def test_provenance_sends_no_objects_or_holders_whole(spark):
     held = _audited(spark).privilege_provenance()
     assert not sent_whole(held, "object_oid") and not sent_whole(held, "grantee")
     assert [(r.role_name, r.privilege, r.via) for r in held.where("object_type = 'relation'").collect()] == [("ann", "SELECT", "ann")]
+
+
+def test_effective_privileges_send_no_objects_whole(spark):
+    held = _audited(spark).effective_privileges()
+    assert not sent_whole(held, "object_oid")
+    assert {(r.role_name, r.privilege) for r in held.where("object_type = 'relation' and role_name <> 'postgres'").collect()} == {("ann", "SELECT")}
