@@ -5,7 +5,7 @@ select from the table.  Each of the three is a set of roles, and many objects sh
 the same set, because they name the same grantees.  So every distinct list of
 grantees becomes one bitmap of login roles, the union of its grantees' bitmaps, and
 the three bitmaps are intersected once for all tables alike.  Roles and tables never
-meet as rows.
+meet as rows.  A bitmap is kept in words of 64 roles, as most clusters have few.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from grantlens.functions.text import is_system_schema
 from grantlens.model import DATABASE_OWNER_ROLE, READ_ALL_ROLE, WRITE_ALL_ROLE
 from grantlens.operators.numbering import number_rows
 from grantlens.operators.roles import closure_oids
-from grantlens.session import materialize
+from grantlens.session import materialize, shuffled
 from grantlens.sources.catalog import Catalog
 
 DB = ["cluster_id", "db_name"]
@@ -56,18 +56,18 @@ def grantees(privileges: list[str], data_roles: list[str], public_default: bool
 
 
 def holder_bitmaps(cat: Catalog, closure: DataFrame) -> DataFrame:
-    """``cluster_id, oid, bucket, bits``: the login roles that act with each role's privileges, everyone and superusers."""
+    """``cluster_id, oid, word, bits``: the login roles that act with each role's privileges, everyone and superusers."""
     logins = materialize(number_rows(cat.roles.where("can_login").select("cluster_id", "role_oid", "is_super"),
                                      ["cluster_id"], ["role_oid"], "n"), "login-roles")
     pairs = (closure.join(logins, ["cluster_id", "role_oid"]).select("cluster_id", F.col("principal_oid").alias("oid"), "n")
              .unionByName(logins.select("cluster_id", F.lit(EVERYONE).cast("bigint").alias("oid"), "n"))
              .unionByName(logins.where("is_super").select("cluster_id", F.lit(SUPERUSERS).cast("bigint").alias("oid"), "n")))
-    return pairs.groupBy("cluster_id", "oid", F.bitmap_bucket_number("n").alias("bucket")) \
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("n")).alias("bits"))
+    return pairs.groupBy("cluster_id", "oid", F.expr("n div 64").alias("word")) \
+        .agg(F.bit_or(F.expr("shiftleft(1L, n % 64)")).alias("bits"))
 
 
 def set_bitmaps(sets: DataFrame, cat: Catalog) -> DataFrame:
-    """``cluster_id, db_name, holders, bucket, bits``: the login roles behind each distinct list of grantees."""
+    """``cluster_id, db_name, holders, word, bits``: the login roles behind each distinct list of grantees."""
     names = cat.roles.select("cluster_id", F.col("role_name").alias("name"), F.col("role_oid").alias("known"))
     closure = materialize(closure_oids(cat.roles, cat.members), "closure")
     listed = sets.distinct().select(*DB, "holders", F.explode("holders").alias("holder")).select(*DB, "holders", "holder.*")
@@ -81,13 +81,7 @@ def set_bitmaps(sets: DataFrame, cat: Catalog) -> DataFrame:
     through_owner = found.join(lent, ["cluster_id", "oid"], "left_semi").join(owners, DB) \
         .select(*DB, "holders", F.col("owner_oid").alias("oid"))
     return found.unionByName(through_owner).join(holder_bitmaps(cat, closure), ["cluster_id", "oid"]) \
-        .groupBy(*DB, "holders", "bucket").agg(F.bitmap_or_agg("bits").alias("bits"))
-
-
-def _intersected(rows: DataFrame, keys: list[str], bitmaps: list[str]) -> DataFrame:
-    """One bitmap, ``bits``, of the roles in all of a row's bitmaps."""
-    return rows.select(*keys, "bucket", F.explode(F.array(*bitmaps)).alias("bits")) \
-        .groupBy(*keys, "bucket").agg(F.bitmap_and_agg("bits").alias("bits"))
+        .groupBy(*DB, "holders", "word").agg(F.bit_or("bits").alias("bits"))
 
 
 def table_reach(cat: Catalog) -> DataFrame:
@@ -106,17 +100,18 @@ def table_reach(cat: Catalog) -> DataFrame:
                 grantees(["SELECT"], [READ_ALL_ROLE]).alias("read"), grantees(WRITES, [WRITE_ALL_ROLE]).alias("write"))
         .join(schemas.select(*DB, "schema_oid", "schema_name"), [*DB, "schema_oid"]), "reach-tables")
     lists = [(schemas, "connect"), (schemas, "usage"), (tables, "read"), (tables, "write")]
-    bitmaps = materialize(set_bitmaps(reduce(DataFrame.unionByName, [rows.select(*DB, F.col(name).alias("holders")) for rows, name in lists]), cat), "role-sets")
+    sets = reduce(DataFrame.unionByName, [rows.select(*DB, F.col(name).alias("holders")) for rows, name in lists])
+    bitmaps = shuffled(materialize(set_bitmaps(sets, cat), "role-sets"))
 
     def bits_of(name: str) -> DataFrame:
         return bitmaps.withColumnsRenamed({"holders": name, "bits": f"{name}_bits"})
 
-    entered = schemas.join(bits_of("connect"), [*DB, "connect"]).join(bits_of("usage"), [*DB, "usage", "bucket"])
-    gates = _intersected(entered, [*DB, "schema_oid"], ["connect_bits", "usage_bits"]).withColumnRenamed("bits", "gate_bits")
+    entered = schemas.join(bits_of("connect"), [*DB, "connect"]).join(bits_of("usage"), [*DB, "usage", "word"])
+    gates = entered.select(*DB, "schema_oid", "word", F.col("connect_bits").bitwiseAND(F.col("usage_bits")).alias("gate_bits"))
     alike = tables.select(*DB, "schema_oid", F.explode(F.array("read", "write")).alias("holders")).distinct()
-    reaching = alike.join(bitmaps, [*DB, "holders"]).join(gates, [*DB, "schema_oid", "bucket"])
-    counts = materialize(_intersected(reaching, [*DB, "schema_oid", "holders"], ["bits", "gate_bits"])
-                         .groupBy(*DB, "schema_oid", "holders").agg(F.sum(F.bitmap_count("bits")).alias("roles")), "reach-counts")
+    reaching = alike.join(bitmaps, [*DB, "holders"]).join(gates, [*DB, "schema_oid", "word"])
+    counts = shuffled(materialize(reaching.groupBy(*DB, "schema_oid", "holders").agg(
+        F.sum(F.bit_count(F.col("bits").bitwiseAND(F.col("gate_bits")))).alias("roles")), "reach-counts"))
     for name, counted in (("read", "readers"), ("write", "writers")):
         tables = tables.join(counts.withColumnsRenamed({"holders": name, "roles": counted}), [*DB, "schema_oid", name], "left")
     return tables.select(*DB, "rel_oid", "schema_name", "table_name",

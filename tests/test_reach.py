@@ -13,7 +13,7 @@ from grantlens.operators.access_changes import access_changes
 from grantlens.operators.reach import table_reach
 from grantlens.operators.roles import update_closure
 from grantlens.sources.loads import read_exports
-from tests.builders import C, catalog, df, role
+from tests.builders import C, catalog, df, role, sent_whole
 
 DAY = dt.datetime(2026, 1, 1)
 
@@ -138,3 +138,9 @@ def test_new_tables_and_public_grants(spark):
     everything = {"SELECT", "INSERT", "UPDATE", "DELETE", "TRUNCATE", "REFERENCES", "TRIGGER"}
     assert _changes(spark, old, new) == {(1, "su", 3, p, "gained") for p in everything} | {(1, "a", 3, "INSERT", "gained")}
     assert _changes(spark, old) == set() == _changes(spark)
+
+
+def test_reach_sends_no_role_sets_whole(spark):
+    found = table_reach(catalog(spark, roles=[role(1, "ann")], databases=[_db()], schemas=[_schema(100, acl=["=U/ann"])], relations=[_table(1, ["=r/ann"])]))
+    assert not sent_whole(found, "read") and not sent_whole(found, "write")
+    assert [(r.readers, r.writers) for r in found.collect()] == [(1, 0)]
