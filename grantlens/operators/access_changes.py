@@ -18,7 +18,7 @@ from grantlens.functions.acl import ALL_TABLE
 from grantlens.model import PUBLIC, READ_ALL_ROLE, WRITE_ALL_ROLE
 from grantlens.operators.privileges import privilege_grants
 from grantlens.operators.roles import membership_edges, reachability, update_closure
-from grantlens.session import materialize
+from grantlens.session import materialize, shuffled
 from grantlens.sources.loads import entries
 
 SUPERUSERS = ""  # no role is called so
@@ -50,7 +50,7 @@ def closure_by_export(roles: DataFrame, edges: DataFrame) -> DataFrame:
             clusters = roots.select("cluster_id").distinct()
             before, closure = (rows.join(clusters, "cluster_id", "left_semi") for rows in (at(edges, place - 1), found[-1].drop("place")))
             pairs = update_closure(closure, before, after, roots)
-        found.append(materialize(pairs.withColumn("place", F.lit(place)), "closure"))
+        found.append(shuffled(materialize(pairs.withColumn("place", F.lit(place)), "closure")))
     return reduce(DataFrame.unionByName, found) if found else roles.select("cluster_id", "place", "root", F.col("root").alias("node"))
 
 
@@ -93,14 +93,14 @@ def access_changes(exports: DataFrame) -> DataFrame:
     order = Window.partitionBy("cluster_id").orderBy("exported_ts", "export_id")
     ranked = materialize(exports.where("readable").withColumn("place", F.row_number().over(order)), "ranked-exports")
     key = ("cluster_id", "place")
-    roles = materialize(entries(ranked, "roles", *key).where("name is not null").select(
+    roles = shuffled(materialize(entries(ranked, "roles", *key).where("name is not null").select(
         *key, F.col("oid").alias("role_oid"), F.col("name").alias("role_name"), F.coalesce("inherit", F.lit(False)).alias("inherit"),
-        F.coalesce("login", F.lit(False)).alias("can_login"), F.coalesce("super", F.lit(False)).alias("is_super")).distinct(), "export-roles")
+        F.coalesce("login", F.lit(False)).alias("can_login"), F.coalesce("super", F.lit(False)).alias("is_super")).distinct(), "export-roles"))
     members = entries(ranked, "members", *key).select(*key, F.col("member").alias("member_oid"), F.col("parent").alias("parent_oid"), "inherit_option")
     relations = entries(ranked, "relations", *key).where(F.col("kind").isin("r", "p")).select(
         *key, F.col("db").alias("db_name"), F.col("oid").alias("rel_oid"), "kind", F.col("owner").alias("owner_oid"), "acl")
-    acting = materialize(_acting(roles, members), "acting-roles").alias("a")
-    granted = materialize(_granted(roles, relations), "granted-privileges").alias("g")
+    acting = shuffled(materialize(_acting(roles, members), "acting-roles")).alias("a")
+    granted = shuffled(materialize(_granted(roles, relations), "granted-privileges")).alias("g")
     exported = ranked.select(*key, "export_id")
 
     held = ["cluster_id", "place", "role_name", *TABLE, "privilege"]
@@ -116,7 +116,7 @@ def access_changes(exports: DataFrame) -> DataFrame:
         other = F.col("at") + step
         still = rows.join(granted, ["cluster_id", *TABLE, "privilege"]).join(acting, ["cluster_id", "role_name", "principal"]) \
             .where(spanning(other)).select(*held).distinct()
-        return rows.join(still, held, "left_anti")
+        return rows.join(shuffled(still), held, "left_anti")
 
     gained = changed("first", -1).withColumn("change", F.lit("gained"))
     lost = changed("last", 1).withColumn("change", F.lit("lost"))

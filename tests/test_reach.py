@@ -144,3 +144,11 @@ def test_reach_sends_no_role_sets_whole(spark):
     found = table_reach(catalog(spark, roles=[role(1, "ann")], databases=[_db()], schemas=[_schema(100, acl=["=U/ann"])], relations=[_table(1, ["=r/ann"])]))
     assert not sent_whole(found, "read") and not sent_whole(found, "write")
     assert [(r.readers, r.writers) for r in found.collect()] == [(1, 0)]
+
+
+def test_changes_send_no_held_privileges_whole(spark):
+    rows = [dict(export_id=i, cluster_id="c:1", exported_ts=DAY + dt.timedelta(days=i), body=_body(["su", "a"], tables=[(1, "r", acl)]))
+            for i, acl in enumerate((["a=r/su"], []))]
+    found = access_changes(read_exports(df(spark, "catalog_exports", rows)))
+    assert not sent_whole(found, "rel_oid")
+    assert [(r.role_name, r.privilege, r.change) for r in found.collect()] == [("a", "SELECT", "lost")]
