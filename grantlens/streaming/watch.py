@@ -31,10 +31,12 @@ def evaluate_batch(batch: DataFrame, batch_id: int, state_path: str, sink_path:
     """Store the rows of a micro-batch and append the SQL's result on the samples that it completes."""
     spark = batch.sparkSession
     stamped = lambda rows: rows.withColumn("batch", F.lit(batch_id).cast("long"))
-    batch = materialize(stamped(batch).withColumn("part", hour_part("sample_ts")), "watch-batch")
     if batch.isEmpty():
         return
-    batch.write.mode("append").partitionBy("part").parquet(f"{state_path}/rows")
+    # The rows are written once, and what follows reads only its columns of this micro-batch's folders.
+    stamped(batch).withColumn("part", hour_part("sample_ts")).write.mode("append").partitionBy("part", "batch").parquet(f"{state_path}/rows")
+    stored = spark.read.parquet(f"{state_path}/rows")
+    batch = stored.where(F.col("batch") == batch_id).drop("part", "batch")
 
     reached = _before(spark, f"{state_path}/reached", batch_id, "cluster_id string, received_ts timestamp")
     now = materialize(stamped(batch.groupBy("cluster_id").agg(F.max("received_ts").alias("received_ts"))), "watch-reached")
@@ -53,7 +55,7 @@ def evaluate_batch(batch: DataFrame, batch_id: int, state_path: str, sink_path:
     if not parts:
         return
     copies = Window.partitionBy("cluster_id", "sample_ts", "pid").orderBy("received_ts", "batch")
-    rows = spark.read.parquet(f"{state_path}/rows").where(F.col("part").isin(parts) & (F.col("batch") <= batch_id)) \
+    rows = stored.where(F.col("part").isin(parts) & (F.col("batch") <= batch_id)) \
         .join(due.drop("part"), SAMPLE_KEYS, "left_semi")
     rows.withColumn("nth", F.row_number().over(copies)).where("nth = 1").drop("nth", "part", "batch").createOrReplaceTempView("activity")
     stamped(spark.sql(sql)).withColumn("attempt", F.lit(time.time_ns())).write.mode("append").parquet(sink_path)

@@ -45,3 +45,9 @@ def test_a_batch_that_runs_again_gives_the_same_results(spark, tmp_path):
     for batch_id, batch in ((0, first), (0, first), (1, second), (1, second)):
         evaluate_batch(batch, batch_id, state, sink, SQL, 60)
     assert _found(spark, sink) == [("a", 0, 2)]
+
+
+def test_a_batch_is_stored_in_folders_of_its_own(spark, tmp_path):
+    for batch_id, minute in enumerate((0, 5)):
+        evaluate_batch(df(spark, "activity_samples", _rows("a", minute, [1, 2])), batch_id, str(tmp_path), str(tmp_path / "sink"), SQL, 60)
+    assert len(list(tmp_path.glob("rows/part=*/batch=0"))) == len(list(tmp_path.glob("rows/part=*/batch=1"))) == 1
