@@ -100,3 +100,10 @@ def test_rows_of_any_lateness_count(spark):
             (probe_stream.read_restarts(spark, path("restarts")), probes.restart_detect(log)),
             (probe_stream.write_cumulative_counters(spark, path("deltas"), path("restarts"), path("out")), probes.probe_metrics(log))]:
         assert _bag(streamed, batch.columns) == _bag(batch, batch.columns)
+
+
+def test_session_counts_keep_only_the_columns_they_need(spark, tmp_path):
+    source, sink, checkpoint = (str(tmp_path / p) for p in ("source", "sink", "checkpoint"))
+    df(spark, "activity_samples", [_sample(T0, 1, "a", "idle")]).write.parquet(source)
+    _run(lambda: activity_stream.start_activity_summary(spark, source, sink, checkpoint))
+    assert set(spark.read.parquet(f"{checkpoint}/rows").columns) == {"cluster_id", "sample_ts", "pid", "collector_pid", "usename", "state", "part"}
