@@ -58,7 +58,7 @@ def start_limit_alerts(spark: SparkSession, source_dir: str, roles: DataFrame, a
         touched.join(found, "cluster_id", "left").withColumn("version", F.lit(batch_id).cast("long")).write.mode("append").parquet(alerts_path)
 
     trigger = {"processingTime": processing_time} if processing_time else {"availableNow": True}
-    return activity_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(update) \
+    return activity_stream(spark, source_dir, max_files_per_trigger, (*SAMPLE_KEYS, "pid", "usename")).writeStream.foreachBatch(update) \
         .option("checkpointLocation", checkpoint_path).trigger(**trigger).start()
 
 

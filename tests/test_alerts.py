@@ -31,3 +31,4 @@ def test_late_rows_lengthen_join_and_split_alerts(spark, tmp_path):
         start_limit_alerts(spark, source, roles, alerts, checkpoint).awaitTermination()
         found = [(r.role_name, minute(r.started_ts), minute(r.ended_ts), r.samples, r.peak_sessions) for r in read_limit_alerts(spark, alerts).collect()]
         assert len(found) == len(expected) and set(found) == expected
+    assert set(spark.read.parquet(f"{checkpoint}/rows").columns) == {"cluster_id", "sample_ts", "pid", "usename", "part"}
