@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantlens.model import CATALOG_TABLES
 from grantlens.operators import fleet
-from grantlens.session import new_folder
+from grantlens.session import materialize, new_folder
 from grantlens.sources import catalog as catalog_source
 from grantlens.sources import loads
 from grantlens.sources.catalog import Catalog
@@ -21,8 +21,9 @@ def catalog_scan(spark: SparkSession, base: str, out_base: str | None = None) ->
     """
     for name in CATALOG_TABLES:
         check_schema(spark, base, name)
-    tables = {name: read_table(spark, base, name) for name in CATALOG_TABLES}
-    loads.write_catalog(Catalog(*(rows.distinct() for rows in tables.values())), out_base or new_folder(spark, "catalog"))
+    # Copies are sought once; the tables, their clusters and the report all come from what is found.
+    tables = {name: materialize(catalog_source.count_copies(read_table(spark, base, name)), "catalog-copies") for name in CATALOG_TABLES}
+    loads.write_catalog(Catalog(*(rows.drop("copies") for rows in tables.values())), out_base or new_folder(spark, "catalog"))
     return catalog_source.scan_report(tables)
 
 

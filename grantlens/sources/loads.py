@@ -31,14 +31,21 @@ EXPORT_LISTS = {
     "relations": "db string, oid bigint, schema string, name string, kind string, owner bigint, acl array<string>",
 }
 
+# Rows of a cluster that one task writes.
+PIECE_ROWS = 1_000_000
+
 
 def write_load(tables: dict[str, DataFrame], clusters: DataFrame, out_base: str) -> None:
     """Append one load; ``clusters`` holds ``cluster_id, taken_ts, export_id`` of all clusters it brings."""
     load = uuid.uuid4().hex
     for name, rows in tables.items():
-        # Rebalanced, so that a cluster has few files and a very large one is still written by many tasks.
-        rows.withColumn("load", F.lit(load)).hint("rebalance", "cluster_id").write.mode("append") \
-            .partitionBy("cluster_id", "load").parquet(table_path(out_base, name))
+        # Opening files takes most of the time, so the clusters are dealt to all cores, however small the table;
+        # each has one file, a very large one as many as it has pieces.
+        large = rows.groupBy("cluster_id").agg(F.ceil(F.count(F.lit(1)) / PIECE_ROWS).alias("pieces")).where("pieces > 1")
+        piece = F.coalesce(F.pmod(F.xxhash64(*rows.columns), F.col("pieces")), F.lit(0))
+        rows.join(F.broadcast(large), "cluster_id", "left").withColumns({"piece": piece, "load": F.lit(load)}) \
+            .repartition(4 * rows.sparkSession.sparkContext.defaultParallelism, "cluster_id", "piece").drop("piece", "pieces") \
+            .write.mode("append").partitionBy("cluster_id", "load").parquet(table_path(out_base, name))
     clusters.select("cluster_id", "taken_ts", "export_id", F.lit(load).alias("load")) \
         .write.mode("append").parquet(table_path(out_base, "loads"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import re
 import tempfile
 
 import pytest
@@ -54,6 +55,19 @@ def test_scan_job_writes_distinct_rows_by_cluster(spark, sf_small, tmp_path):
         assert {r.cluster_id: r["count"] for r in stored.groupBy("cluster_id").count().collect()} == kept
 
 
+def test_many_small_clusters_are_written_by_many_tasks(spark, tmp_path):
+    roles = [role(1, "a", cluster_id=f"c{i}") for i in range(40)]
+    write_catalog(catalog(spark, roles=roles), str(tmp_path))
+    tasks = {re.match(r"part-(\d+)", p.name)[1] for p in tmp_path.glob("catalog_roles.parquet/*/*/*.parquet")}
+    assert len(tasks) > 4 and read_catalog(spark, str(tmp_path)).roles.count() == 40
+
+
+def test_scan_report_seeks_copies_no_second_time(spark, sf_small, tmp_path):
+    # Grouped by the cluster alone, no longer by the columns of a catalog row.
+    plan = fleet.catalog_scan(spark, sf_small, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
+    assert "rel_name" not in plan and "role_name" not in plan
+
+
 def test_scan_job_refuses_a_table_without_a_declared_column(spark, tmp_path):
     catalog(spark).roles.drop("inherit").write.parquet(f"{tmp_path}/catalog_roles.parquet")
     with pytest.raises(ValueError, match="catalog_roles does not have: inherit boolean"):
