@@ -63,8 +63,8 @@ def test_many_small_clusters_are_written_by_many_tasks(spark, tmp_path):
 
 
 def test_scan_report_seeks_copies_no_second_time(spark, sf_small, tmp_path):
-    # Grouped by the cluster alone, no longer by the columns of a catalog row.
-    plan = fleet.catalog_scan(spark, sf_small, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
+    # It reads clusters and numbers of copies, no other columns of a catalog row.
+    plan = fleet.catalog_scan(spark, sf_small, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
     assert "rel_name" not in plan and "role_name" not in plan
 
 
