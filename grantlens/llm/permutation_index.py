@@ -5,6 +5,8 @@ from the nearest to the farthest, and is posted in the inverted files of its nea
 ones.  Near vectors see the pivots in nearly the same order.  So a query opens only the
 files of its own nearest pivots, ranks what lies there by the footrule distance between
 the orders, the sum of how far each pivot moves, and compares only the best by cosine.
+Orders that move far also differ much in the squares of the moves, which one matrix product
+gives for many queries and rows at once; the footrule is taken of the rest.
 Files that many rows share are split, so that no task holds more than a block of them.
 """
 
@@ -21,6 +23,8 @@ from grantlens.session import materialize
 
 # Rows of a file that a task handles at once.
 BLOCK_ROWS = 4096
+# Queries whose orders are multiplied with those of a block at once.
+QUERY_ROWS = 256
 
 
 def usable(vector: Column) -> Column:
@@ -50,7 +54,15 @@ def pivot_places(orders: np.ndarray) -> np.ndarray:
 
 def footrule(places: np.ndarray, asked: np.ndarray) -> np.ndarray:
     """How far the pivots move between one order and each of the others."""
-    return np.abs(places - asked).sum(1, dtype=np.int32)
+    moves = places - asked
+    np.abs(moves, out=moves)
+    # All moves of 256 pivots together are at most 32768.
+    return moves.view(np.uint16).sum(1, dtype=np.uint16 if moves.shape[1] <= 256 else np.uint32)
+
+
+def centred(places: np.ndarray) -> np.ndarray:
+    """The places about their mean: the larger the product of two orders, the smaller the squares of the moves between them."""
+    return places.astype(np.float32) - np.float32((places.shape[1] - 1) / 2)
 
 
 def promising(distances: np.ndarray, most: int) -> np.ndarray:
@@ -60,6 +72,16 @@ def promising(distances: np.ndarray, most: int) -> np.ndarray:
     return np.flatnonzero(distances <= np.partition(distances, most - 1)[most - 1])
 
 
+def candidates(places: np.ndarray, asked_places: np.ndarray, most: int) -> Iterator[np.ndarray]:
+    """For each query, the ``most`` rows with the smallest footrule distances, of twice as many with the smallest squared moves."""
+    rows = centred(places).T
+    for start in range(0, len(asked_places), QUERY_ROWS):
+        part = asked_places[start:start + QUERY_ROWS]
+        for asked, product in zip(part, centred(part) @ rows):
+            near = promising(-product, 2 * most)
+            yield near[promising(footrule(places[near], asked), most)]
+
+
 def search(vectors: DataFrame, queries: DataFrame, k: int = 5, pivots: int = 256, posted: int = 4, opened: int = 64,
            rerank: int = 256, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """The ``k`` nearest rows of ``vectors`` found for each row of ``queries``: ``query_id, rank, vec_id, score``.
@@ -73,11 +95,15 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5, pivots: int = 256
 
     The ``pivots`` are a sample of the vectors.  Every row is posted in the files of its ``posted``
     nearest pivots, a query opens those of its ``opened`` nearest, and in each block of a file the
-    ``rerank`` best by footrule are compared.  More of any of them finds more of the true neighbours.
+    ``rerank`` best by footrule, of twice as many by squared moves, are compared.  More of any of
+    them finds more of the true neighbours.
     """
     spark = vectors.sparkSession
+    # Vectors are sent to many files: single precision stays so until they are compared.
+    kinds = {rows.schema[vector_col].dataType.simpleString() for rows in (vectors, queries)}
+    kind = "array<float>" if kinds == {"array<float>"} else "array<double>"
     names = lambda rows: rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector")) \
-        .where(F.col("id").isNotNull() & usable(F.col("vector"))).withColumn("vector", F.col("vector").cast("array<double>"))
+        .where(F.col("id").isNotNull() & usable(F.col("vector"))).withColumn("vector", F.col("vector").cast(kind))
     lengths = names(vectors).groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     if lengths is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
@@ -91,21 +117,21 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5, pivots: int = 256
     chosen = raw / norm[:, None]
 
     def in_files(rows: DataFrame, files: int) -> DataFrame:
-        """Each row once for each of its nearest pivots."""
+        """The rows with their nearest pivots."""
         def nearest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 if len(batch):
                     raw, norm = scaled(batch["vector"])
                     yield batch.assign(pivot=list(pivot_orders(raw / norm[:, None], chosen)[:, :files].astype(np.int32)))
         fields = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
-        return rows.mapInPandas(nearest, f"{fields}, pivot array<int>").withColumn("pivot", F.explode("pivot"))
+        return rows.mapInPandas(nearest, f"{fields}, pivot array<int>")
 
     asked = of_length(queries).groupBy("vector").agg(F.min("id").alias("query"))
     members = materialize(of_length(queries).distinct().join(asked, "vector").select(F.col("id").alias("query_id"), "query"), "query_members")
-    index = materialize(in_files(classes, posted), "pivot_files")
+    index = materialize(in_files(classes, posted), "pivot_files").withColumn("pivot", F.explode("pivot"))
     blocks = index.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
     indexed = index.join(blocks, "pivot").withColumn("block", F.pmod(F.xxhash64("vector"), F.col("blocks"))).drop("blocks")
-    probes = in_files(asked, opened).join(blocks, "pivot").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).drop("blocks")
+    probes = in_files(asked, opened).withColumn("pivot", F.explode("pivot")).join(blocks, "pivot").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).drop("blocks")
     probes = probes.toDF(*probes.columns)  # columns of its own, apart from those of the indexed rows
 
     def compare(rows: pd.DataFrame, probes: pd.DataFrame) -> pd.DataFrame:
@@ -115,8 +141,8 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5, pivots: int = 256
             places, asked_places = (pivot_places(pivot_orders(r / n[:, None], chosen)) for r, n in ((raw, norm), (asked_raw, asked_norm)))
             ids = rows["ids"].to_numpy()
             firsts = np.array([one[0] for one in ids])
-            for query, vector, size, asked in zip(probes["query"], asked_raw, asked_norm, asked_places):
-                near = promising(footrule(places, asked), rerank)
+            near_rows = candidates(places, asked_places, rerank)
+            for query, vector, size, near in zip(probes["query"], asked_raw, asked_norm, near_rows):
                 score = (raw[near] * vector).sum(1) / (norm[near] * size)
                 for i in np.lexsort((firsts[near], -score))[:k + 1]:
                     found += [(query, one, score[i]) for one in ids[near[i]]]

@@ -96,6 +96,17 @@ def test_pivot_orders_tell_near_from_far():
     assert permutation_index.promising(np.array([3, 1, 2, 2, 9]), 2).tolist() == [1, 2, 3]
 
 
+def test_footrule_is_taken_of_few_rows_of_a_large_block(monkeypatch):
+    made = np.random.default_rng(5)
+    places = permutation_index.pivot_places(permutation_index.pivot_orders(made.normal(size=(5000, 16)), made.normal(size=(64, 16))))
+    asked, measured, footrule = places[:300], [], permutation_index.footrule
+    monkeypatch.setattr(permutation_index, "footrule", lambda rows, one: measured.append(len(rows)) or footrule(rows, one))
+    found = list(permutation_index.candidates(places, asked, 50))
+    assert len(found) == len(measured) == 300 and max(measured) < 200
+    for one, near in zip(asked, found):
+        assert len(set(np.argsort(footrule(places, one), kind="stable")[:10]) & set(near)) == 10
+
+
 def test_very_large_and_very_small_components(spark):
     rows = [(0, [1e200, 1e200]), (1, [1.0, 1.0]), (2, [3e-200, 0.0]), (3, [-1e-320, 1e-320]), (None, [1.0, 1.0]), (None, None)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
