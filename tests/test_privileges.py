@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
-from grantlens.functions.acl import explode_acl
+from grantlens.functions.acl import explode_acl, parse_item, parse_items
 from grantlens.operators import matrices, roles, scope
 from grantlens.operators.cycles import cyclic_groups
 from grantlens.operators.privileges import Access
@@ -214,3 +216,20 @@ def test_effective_privileges_send_no_objects_whole(spark):
     held = _audited(spark).effective_privileges()
     assert not sent_whole(held, "object_oid")
     assert {(r.role_name, r.privilege) for r in held.where("object_type = 'relation' and role_name <> 'postgres'").collect()} == {("ann", "SELECT")}
+
+
+def test_matrix_joins_what_roles_hold_before_it_pairs_them_with_objects(spark):
+    matrix = matrices.table_privileges(_audited(spark))
+    joins = re.findall(r"Join \[[^\]]*\]", matrix._jdf.queryExecution().executedPlan().toString())
+    assert joins and not [j for j in joins if "role_name#" in j and "object_oid#" in j]
+    assert {(r.role_name, r.can_select, r.can_insert) for r in matrix.collect()} == {
+        ("ann", True, False), ("bob", False, False), ("postgres", True, True)}
+
+
+def test_items_of_an_acl_read_as_single_items(spark):
+    # Items made up for the test, some of them malformed.
+    acl = ["ann=r*w/postgres", "=r/postgres", '""=r/postgres', '"a=""b/"=U/"p q"', "no item", None]
+    row = spark.createDataFrame([(acl,)], "acl array<string>").select(
+        parse_items(F.col("acl")).alias("all"), F.transform("acl", parse_item).alias("each")).first()
+    assert [(p.grantee, p.letters) for p in row["all"] if p.ok] == [(p.grantee, p.letters) for p in row["each"] if p.ok]
+    assert [p.ok for p in row["all"]] == [True, True, True, True, False, None]
